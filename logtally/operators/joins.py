@@ -1,0 +1,19 @@
+"""Join helpers that keep broadcasts bounded."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables larger than this are joined by shuffle instead of broadcast.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``dim`` for broadcast only after counting that it holds at most
+    ``max_rows`` rows; a larger table is returned unmarked, so Spark shuffles
+    both sides (and adaptive execution may still pick a broadcast at run time).
+
+    Cache ``dim`` first when it is read more than once: the count is an action.
+    """
+    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
