@@ -40,8 +40,11 @@ def has_fields(parts: Column, n: int) -> Column:
     That holds exactly when some field at 0-based index ``n - 1`` or later is
     non-empty, which ``slice`` and ``array_join`` answer without a lambda.
     """
-    if n <= 1:
+    if n <= 0:
         return parts.isNotNull()
+    if n == 1:
+        # No delimiter found gives the whole input as one field, even when empty.
+        return (F.size(parts) == 1) | (F.length(F.array_join(parts, "")) > 0)
     return F.length(F.array_join(F.slice(parts, n, F.size(parts)), "")) > 0
 
 
