@@ -51,15 +51,25 @@ def _owner_columns(owner_rule: str):
     raise ValueError(f"unknown owner rule {owner_rule}")
 
 
+def owner_hierarchy(lookup: DataFrame) -> DataFrame:
+    """The lookup's hierarchy, marked for broadcast when it is small enough."""
+    return broadcast_if_small(app_hierarchy(lookup))
+
+
 def resolve_owners(
-    counts: DataFrame, lookup: DataFrame, families: tuple[LogFamily, ...] = FAMILIES
+    counts: DataFrame,
+    lookup: DataFrame | None,
+    families: tuple[LogFamily, ...] = FAMILIES,
+    hierarchy: DataFrame | None = None,
 ) -> DataFrame:
     """Attach owner names to pre-aggregated counts.
 
     ``counts`` has ``family, atdate, app, lookup_key, detail, log_count``;
-    ``lookup`` has ``app_key, mapping``.  The result has the totals key columns.
+    ``lookup`` has ``app_key, mapping`` (or pass ``hierarchy`` from
+    :func:`owner_hierarchy` to reuse one).  The result has the totals key columns.
     """
-    hierarchy = broadcast_if_small(app_hierarchy(lookup))
+    if hierarchy is None:
+        hierarchy = owner_hierarchy(lookup)
     joined = counts.join(hierarchy, counts["lookup_key"] == hierarchy["app_key"], "left")
     sum_name = F.lit(None).cast("string")
     name = F.lit(None).cast("string")
@@ -80,14 +90,17 @@ def resolve_owners(
 
 
 def daily_counts(
-    records: DataFrame, lookup: DataFrame, families: tuple[LogFamily, ...] = FAMILIES
+    records: DataFrame,
+    lookup: DataFrame | None,
+    families: tuple[LogFamily, ...] = FAMILIES,
+    hierarchy: DataFrame | None = None,
 ) -> DataFrame:
     """Counts of valid lines per family, day, owner, app and detail."""
     counted = counted_lines(records, families)
     per_app = counted.groupBy("family", "atdate", "app", "lookup_key", "detail").agg(
         F.count(F.lit(1)).alias("log_count")
     )
-    return resolve_owners(per_app, lookup, families)
+    return resolve_owners(per_app, lookup, families, hierarchy)
 
 
 def quarantine(records: DataFrame, families: tuple[LogFamily, ...] = FAMILIES) -> DataFrame:

@@ -103,7 +103,8 @@ def fit_logistic(train: DataFrame, max_iter: int = 1000, tol: float = 1e-12):
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.functions import array_to_vector
 
-    data = train.select(F.col("label"), array_to_vector("features").alias("features"))
+    # L-BFGS passes over the data once per iteration: keep the vectors cached.
+    data = train.select(F.col("label"), array_to_vector("features").alias("features")).persist()
     model = LogisticRegression(
         family="binomial",
         fitIntercept=False,
@@ -113,6 +114,7 @@ def fit_logistic(train: DataFrame, max_iter: int = 1000, tol: float = 1e-12):
         maxIter=max_iter,
         tol=tol,
     ).fit(data)
+    data.unpersist()
     return model
 
 

@@ -29,7 +29,7 @@ LOOKUP_LINES = "app_mapping_lines"
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, LOGS)
+    return read_table(spark, tables_dir, LOGS, parallel=True)
 
 
 def _lookup(spark: SparkSession, tables_dir: str) -> DataFrame:

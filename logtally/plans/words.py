@@ -15,7 +15,7 @@ WORD_TOTALS = "word_totals"
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dedupe_records(read_table(spark, tables_dir, TEXT).select(*RECORD_KEY, "timestamp", "value"))
+    return dedupe_records(read_table(spark, tables_dir, TEXT, parallel=True).select(*RECORD_KEY, "timestamp", "value"))
 
 
 def word_tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,9 +56,19 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``tables_dir``."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's default parallelism when its scan
+    yields fewer partitions (a single large file or row group).  Inputs split
+    into many files already have enough partitions and are left as they are."""
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, parallel: bool = False) -> DataFrame:
+    """Read table ``name`` from ``tables_dir``; ``parallel`` applies :func:`spread`
+    for tables whose rows are parsed one by one (log lines, texts)."""
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread(df) if parallel else df
 
 
 def stream_table(
@@ -101,3 +111,11 @@ def shared_work_dir(spark: SparkSession, job: str) -> str:
         base = tempfile.mkdtemp(prefix="logtally-")
         spark.sparkContext.setCheckpointDir(base)
     return os.path.join(base, "logtally", f"{job}-{uuid.uuid4().hex}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system the cluster uses."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
