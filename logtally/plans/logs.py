@@ -28,8 +28,8 @@ LOGS = "log_messages"
 LOOKUP_LINES = "app_mapping_lines"
 
 
-def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, LOGS, parallel=True)
+def _records(spark: SparkSession, tables_dir: str, parallel: bool = True) -> DataFrame:
+    return read_table(spark, tables_dir, LOGS, parallel=parallel)
 
 
 def _lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,12 +38,12 @@ def _lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every log record with key and value decoded as UTF-8, copies included."""
-    return decode_messages(_records(spark, tables_dir))
+    return decode_messages(_records(spark, tables_dir, parallel=False))
 
 
 def message_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One copy of each log record, all seven columns unchanged."""
-    return dedupe_records(_records(spark, tables_dir))
+    return dedupe_records(_records(spark, tables_dir, parallel=False))
 
 
 def log_route(spark: SparkSession, tables_dir: str) -> DataFrame:
