@@ -22,7 +22,8 @@ from logtally.operators.logs import (
     route,
 )
 from logtally.operators.messages import RECORD_KEY, decode_messages, dedupe_records
-from logtally.sources.tables import read_table
+from logtally.sources.tables import read_table, shared_work_dir
+from logtally.sources.versions import read_version, write_version
 
 LOGS = "log_messages"
 LOOKUP_LINES = "app_mapping_lines"
@@ -112,11 +113,15 @@ def nginx_access_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Malformed and unrouted records with family and reason."""
-    return rollup.quarantine(_records(spark, tables_dir)).select(
+def log_quarantine(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Malformed and unrouted records with family and reason, written to their
+    own table at ``store_dir`` (a new version per run) and read back."""
+    rows = rollup.quarantine(_records(spark, tables_dir)).select(
         *RECORD_KEY, "family", "reject_reason", "value_text"
     )
+    root = store_dir or shared_work_dir(spark, "log_quarantine")
+    number = write_version(rows, root)
+    return read_version(spark, root, rows.schema, number)
 
 
 def log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from logtally.operators import totals as tt
 from logtally.operators.rollup import TOTALS_KEY
 from logtally.plans.logs import log_counts_all
-from logtally.sources.tables import read_table
+from logtally.sources.tables import TOTALS_SCHEMA, read_table, shared_work_dir
+from logtally.sources.versions import read_version, write_version
 
 LOG_TOTALS = "log_totals"
 MEASURE = "log_count"
@@ -23,10 +24,15 @@ def totals_recent(
     return tt.recent(read_table(spark, tables_dir, LOG_TOTALS), as_of, days).select(*TOTALS_COLUMNS)
 
 
-def totals_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored totals plus the daily counts of the whole log table."""
+def totals_merge(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Stored totals plus the daily counts of the whole log table, written as the
+    next version of the totals table at ``store_dir`` (partitioned by family and
+    day) and read back from it."""
     stored = read_table(spark, tables_dir, LOG_TOTALS)
-    return tt.merge(stored, log_counts_all(spark, tables_dir), TOTALS_KEY, MEASURE)
+    merged = tt.merge(stored, log_counts_all(spark, tables_dir), TOTALS_KEY, MEASURE)
+    root = store_dir or shared_work_dir(spark, "log_totals")
+    number = write_version(merged, root, ["family", "atdate"])
+    return read_version(spark, root, TOTALS_SCHEMA, number)
 
 
 def totals_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

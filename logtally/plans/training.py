@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.operators import training as tr
-from logtally.sources.tables import read_table
+from logtally.sources.tables import read_table, shared_work_dir
+from logtally.sources.versions import read_version, write_version
 
 LINES = "labelled_lines"
 
@@ -20,9 +21,13 @@ def labelled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tr.labelled_rows(_lines(spark, tables_dir))
 
 
-def labelled_rows_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Training lines that cannot be used, with the first reason."""
-    return tr.labelled_rejects(_lines(spark, tables_dir))
+def labelled_rows_rejects(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Training lines that cannot be used, with the first reason, kept in their
+    own table at ``store_dir`` (a new version per run) and read back."""
+    rows = tr.labelled_rejects(_lines(spark, tables_dir))
+    root = store_dir or shared_work_dir(spark, "labelled_rejects")
+    number = write_version(rows, root)
+    return read_version(spark, root, rows.schema, number)
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from logtally.operators import totals as tt
 from logtally.operators import words as wd
 from logtally.operators.messages import RECORD_KEY, dedupe_records
-from logtally.sources.tables import read_table
+from logtally.sources.tables import WORD_TOTALS_SCHEMA, read_table, shared_work_dir
+from logtally.sources.versions import read_version, write_version
 
 TEXT = "text_messages"
 WORD_TOTALS = "word_totals"
@@ -28,10 +29,14 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wd.word_counts(wd.tokenize(_records(spark, tables_dir), keep=[]))
 
 
-def word_totals_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored word totals plus this table's word counts."""
+def word_totals_merge(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Stored word totals plus this table's word counts, written as the next
+    version of the word table at ``store_dir`` and read back from it."""
     stored = read_table(spark, tables_dir, WORD_TOTALS)
-    return tt.merge(stored, word_count(spark, tables_dir), ["word"], "count")
+    merged = tt.merge(stored, word_count(spark, tables_dir), ["word"], "count")
+    root = store_dir or shared_work_dir(spark, "word_totals")
+    number = write_version(merged, root)
+    return read_version(spark, root, WORD_TOTALS_SCHEMA, number)
 
 
 def word_totals_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

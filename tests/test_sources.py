@@ -43,3 +43,19 @@ def test_tables_and_paths(spark, sf001, workdir):
     assert path_exists(spark, sf001) and not path_exists(spark, os.path.join(workdir, "nope"))
     assert read_table(spark, sf001, "app_mapping_lines").count() > 0
     assert stream_table(spark, sf001, "log_messages").isStreaming
+
+
+def test_versions_read_latest_marked(spark, workdir):
+    from logtally.sources.versions import current_version, read_version, write_version
+
+    root = os.path.join(workdir, "table")
+    schema = spark.createDataFrame([("a", 1)], "word string, count long").schema
+    assert current_version(spark, root) is None
+    assert read_version(spark, root, schema).count() == 0
+    assert write_version(spark.createDataFrame([("a", 1)], schema), root) == 1
+    assert write_version(spark.createDataFrame([("a", 2), ("b", 1)], schema), root) == 2
+    # an unfinished write: data without a marker is not a version
+    spark.createDataFrame([("z", 9)], schema).write.parquet(os.path.join(root, "version=3"))
+    assert current_version(spark, root) == 2
+    assert sorted(tuple(r) for r in read_version(spark, root, schema).collect()) == [("a", 2), ("b", 1)]
+    assert [tuple(r) for r in read_version(spark, root, schema, 1).collect()] == [("a", 1)]
