@@ -139,8 +139,13 @@ def reject_counts(quarantined: DataFrame, by_arrival_day: bool = False) -> DataF
 
 def unmapped_apps(records: DataFrame, lookup: DataFrame) -> DataFrame:
     """Names in valid lines whose lookup key maps to nothing, per family."""
-    per_app = counted_lines(records).groupBy("family", "app", "lookup_key").agg(
-        F.count(F.lit(1)).alias("lines"),
+    # count per day first (a hash aggregate on text keys), then take the first
+    # and last day over those few rows per app
+    per_day = counted_lines(records).groupBy("family", "app", "lookup_key", "atdate").agg(
+        F.count(F.lit(1)).alias("lines")
+    )
+    per_app = per_day.groupBy("family", "app", "lookup_key").agg(
+        F.sum("lines").cast("bigint").alias("lines"),
         F.min("atdate").alias("first_day"),
         F.max("atdate").alias("last_day"),
     )

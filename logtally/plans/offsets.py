@@ -20,9 +20,11 @@ def offsets_next(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def offsets_resume(spark: SparkSession, tables_dir: str, group: str = "log-rollup") -> DataFrame:
     """Log records the group has not read yet."""
-    recs = dedupe_records(read_table(spark, tables_dir, LOGS).select(*RECORD_KEY, "timestamp", "value"))
+    recs = read_table(spark, tables_dir, LOGS).select(*RECORD_KEY, "timestamp", "value")
     mine = off.group_positions(read_table(spark, tables_dir, POSITIONS), group)
-    return off.unread(recs, mine)
+    # the position test needs only the record key, so read records are dropped
+    # before copies are removed and never reach the shuffle
+    return dedupe_records(off.unread(recs, mine))
 
 
 def offsets_commit(spark: SparkSession, tables_dir: str, group: str = "log-rollup") -> DataFrame:
