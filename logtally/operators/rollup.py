@@ -172,3 +172,30 @@ def late_arrivals(records: DataFrame) -> DataFrame:
             "max_days_late"
         ),
     )
+
+
+def error_rates(access_counts: DataFrame) -> DataFrame:
+    """Requests, client errors (4xx), server errors (5xx) and their share per
+    day and server, from nginx access counts (``status_code`` classes)."""
+    by_server = ["atdate", "collation_sum_name", "collation_name", "server_name"]
+    code = F.col("status_code")
+    out = access_counts.groupBy(*by_server).agg(
+        F.sum("log_count").cast("bigint").alias("requests"),
+        F.sum(F.when(code == F.lit("400"), F.col("log_count")).otherwise(0)).cast("bigint").alias("client_errors"),
+        F.sum(F.when(code == F.lit("500"), F.col("log_count")).otherwise(0)).cast("bigint").alias("server_errors"),
+    )
+    return out.withColumn(
+        "error_rate", ((F.col("client_errors") + F.col("server_errors")) / F.col("requests")).cast("double")
+    )
+
+
+def top_apps(error_counts: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` apps with the most error lines per day (Java and PHP added),
+    ties broken by app name.  Ranking runs on per-day, per-app sums, so each
+    window partition holds one day's apps, never log lines."""
+    from pyspark.sql import Window
+
+    per_app = error_counts.groupBy("atdate", "app_name").agg(F.sum("log_count").cast("bigint").alias("errors"))
+    w = Window.partitionBy("atdate").orderBy(F.col("errors").desc(), F.col("app_name").asc())
+    ranked = per_app.withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.where(F.col("rank") <= k).select("atdate", "rank", "app_name", "errors")

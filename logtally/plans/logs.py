@@ -204,3 +204,14 @@ def unmapped_apps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_arrivals_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per family and day, counted lines that reached the broker on a later day."""
     return rollup.late_arrivals(_records(spark, tables_dir))
+
+
+def nginx_error_rate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, 4xx and 5xx responses and the error share per server and day."""
+    return rollup.error_rates(nginx_access_daily(spark, tables_dir))
+
+
+def top_error_apps_daily(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The apps with the most Java and PHP error lines each day, ranked."""
+    counts = rollup.daily_counts(_records(spark, tables_dir), _lookup(spark, tables_dir), (JAVA_ERROR, PHP_ERROR))
+    return rollup.top_apps(counts, k)

@@ -38,6 +38,8 @@ QUERIES = {
     "nginx_error_daily": logs.nginx_error_daily,
     "nginx_access_daily": logs.nginx_access_daily,
     "log_counts_all": logs.log_counts_all,
+    "nginx_error_rate_daily": logs.nginx_error_rate_daily,
+    "top_error_apps_daily": logs.top_error_apps_daily,
     "offsets_next": offsets.offsets_next,
     "offsets_resume": offsets.offsets_resume,
     "offsets_commit": offsets.offsets_commit,
