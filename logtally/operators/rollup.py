@@ -17,7 +17,6 @@ from logtally.operators.logs import FAMILIES, UNROUTED, LogFamily, is_unrouted,
 from logtally.operators.lookup import app_hierarchy
 
 TOTALS_KEY = ["family", "atdate", "collation_sum_name", "collation_name", "app_name", "detail"]
-RECORD_FAMILY_KEY = ["topic", "partition", "offset", "family"]
 
 
 def counted_lines(records: DataFrame, families: tuple[LogFamily, ...] = FAMILIES) -> DataFrame:

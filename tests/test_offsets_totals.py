@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from logtally.operators import offsets as off
 from logtally.operators import totals as tt
