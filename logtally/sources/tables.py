@@ -56,12 +56,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
+# Scans with fewer partitions than this are spread; larger ones are left alone.
+SPREAD_BELOW = 16
+
+
+def spread(df: DataFrame, below: int = SPREAD_BELOW) -> DataFrame:
     """Round-robin ``df`` over the session's default parallelism when its scan
-    yields fewer partitions (a single large file or row group).  Inputs split
-    into many files already have enough partitions and are left as they are."""
+    yields only a handful of partitions (one large file or row group).
+
+    Only scans with fewer than ``below`` partitions are touched, so a large
+    input already split into many tasks is never shuffled just to widen it.
+    """
     want = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+    have = df.rdd.getNumPartitions()
+    return df.repartition(want) if have < min(want, below) else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, parallel: bool = False) -> DataFrame:
