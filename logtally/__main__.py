@@ -31,9 +31,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--rows", type=int, default=20)
     parser.add_argument("--out")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"logtally-{args.query}").config(
-        "spark.sql.session.timeZone", "UTC"
-    ).getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"logtally-{args.query}")
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     df = find_query(args.query)(spark, args.tables_dir)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
