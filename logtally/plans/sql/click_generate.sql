@@ -1,0 +1,16 @@
+WITH s AS (SELECT count(*) AS n, min(epoch_ms("timestamp")) AS start FROM click_lines),
+ids AS (SELECT range AS id, s.start FROM s, range(0, (SELECT n FROM s))),
+d AS (
+  SELECT id, start + id * 500 AS ts,
+         ('0x' || substr(md5('42:user_null:' || CAST(id AS VARCHAR)), 1, 8))::UBIGINT % 8 AS u_null,
+         ('0x' || substr(md5('42:user:' || CAST(id AS VARCHAR)), 1, 8))::UBIGINT % 2000 AS u,
+         ('0x' || substr(md5('42:page:' || CAST(id AS VARCHAR)), 1, 8))::UBIGINT % 2000 AS p,
+         ('0x' || substr(md5('42:channel:' || CAST(id AS VARCHAR)), 1, 8))::UBIGINT % 10 AS c,
+         ('0x' || substr(md5('42:action:' || CAST(id AS VARCHAR)), 1, 8))::UBIGINT % 2 AS a
+  FROM ids
+)
+SELECT CAST(to_timestamp(ts // 1000) AT TIME ZONE 'UTC' AS DATE) AS event_date, CAST(ts AS BIGINT) AS ts_ms,
+       CASE WHEN u_null = 0 THEN NULL ELSE CAST(u AS BIGINT) END AS user_id, CAST(p AS BIGINT) AS page_id,
+       ['Spark', 'Scala', 'Kafka', 'Flink', 'Hadoop', 'Storm', 'Hive', 'Impala', 'HBase', 'ML'][CAST(c AS BIGINT) + 1] AS channel,
+       ['View', 'Register'][CAST(a AS BIGINT) + 1] AS action
+FROM d
