@@ -62,28 +62,53 @@ FAMILY_BY_NAME = {f.name: f for f in FAMILIES}
 PARSED_FIELDS = ["app", "lookup_key", "detail", "atdate", "reject_reason"]
 
 
-def _parts_col(fam: LogFamily) -> str:
-    return f"_parts_{fam.name}"
+def _col(fam: LogFamily, what: str) -> str:
+    return f"_{what}_{fam.name}"
 
 
-def _parsed_struct(fam: LogFamily, parts: Column) -> Column:
-    """Parsed fields of one family from its raw split."""
-    enough = has_fields(parts, fam.min_fields)
-    app = F.when(enough, field(parts, fam.app_field))
+def _field_columns(fam: LogFamily, line: Column) -> list[Column]:
+    """Step 1: the raw split of a routed line (null when the marker is absent)."""
+    return [F.when(line.contains(fam.marker), raw_split(line, fam.marker)).alias(_col(fam, "parts"))]
+
+
+def _scalar_columns(fam: LogFamily) -> list[Column]:
+    """Step 2: the fields the family reads, each computed once per line.
+
+    Keeping them as plain columns (rather than inside the generator of step 3)
+    lets whole-stage code generation evaluate each one a single time.
+    """
+    parts = F.col(_col(fam, "parts"))
+    cols = [
+        parts.isNotNull().alias(_col(fam, "routed")),
+        has_fields(parts, fam.min_fields).alias(_col(fam, "ok")),
+        field(parts, fam.app_field).alias(_col(fam, "app")),
+        field(parts, fam.time_field).alias(_col(fam, "time")),
+    ]
+    detail_field = fam.status_field if fam.status_field is not None else fam.level_field
+    if detail_field is not None:
+        cols.append(field(parts, detail_field).alias(_col(fam, "detail")))
+    return cols
+
+
+def _parsed_struct(fam: LogFamily) -> Column:
+    """Step 3: parsed fields of one family from the step 2 columns."""
+    enough = F.col(_col(fam, "ok"))
+    app = F.when(enough, F.col(_col(fam, "app")))
     lookup_key = trim_control(app) if fam.trim_key else app
-    time = field(parts, fam.time_field)
+    time = F.col(_col(fam, "time"))
     reason = F.when(~enough, F.lit(TOO_FEW_FIELDS))
     detail = F.lit(None).cast("string")
     if fam.status_field is not None:
-        status = field(parts, fam.status_field)
+        status = F.col(_col(fam, "detail"))
         empty = status == F.lit("")
         reason = reason.when(empty, F.lit(EMPTY_STATUS))
         detail = F.when(enough & ~empty, status_class(status))
     elif fam.level_field is not None:
-        detail = F.when(enough, field(parts, fam.level_field))
+        detail = F.when(enough, F.col(_col(fam, "detail")))
     reason = reason.when(F.length(time) <= 8, F.lit(SHORT_TIME))
     atdate = F.when(reason.isNull(), day_prefix(time))
     return F.struct(
+        F.lit(fam.name).alias("family"),
         app.alias("app"),
         lookup_key.alias("lookup_key"),
         detail.alias("detail"),
@@ -99,6 +124,15 @@ def with_line(records: DataFrame) -> DataFrame:
     return records.withColumn("line", decode_utf8("value"))
 
 
+def _parse(records: DataFrame, families: tuple[LogFamily, ...], keep: list[str]) -> DataFrame:
+    line = F.col("line")
+    split = with_line(records).select(*keep, *[c for f in families for c in _field_columns(f, line)])
+    fields = split.select(*keep, *[c for f in families for c in _scalar_columns(f)])
+    tagged = [F.when(F.col(_col(f, "routed")), _parsed_struct(f)) for f in families]
+    exploded = fields.select(*keep, F.explode(F.array(*tagged)).alias("_r")).where(F.col("_r").isNotNull())
+    return exploded.select(*keep, *[F.col(f"_r.{c}").alias(c) for c in ["family"] + PARSED_FIELDS])
+
+
 def parse_family(records: DataFrame, fam: LogFamily, keep: list[str] | None = None) -> DataFrame:
     """One row per record whose line holds ``fam``'s marker, with the parsed
     fields ``app, lookup_key, detail, atdate, reject_reason``.
@@ -107,13 +141,8 @@ def parse_family(records: DataFrame, fam: LogFamily, keep: list[str] | None = No
     offset, timestamp).
     """
     keep = keep or ["topic", "partition", "offset", "timestamp"]
-    src = with_line(records)
-    split = src.where(F.col("line").contains(fam.marker)).select(
-        *keep, raw_split(F.col("line"), fam.marker).alias("_parts")
-    )
-    return split.select(*keep, _parsed_struct(fam, F.col("_parts")).alias("_p")).select(
-        *keep, *[F.col("_p")[c].alias(c) for c in PARSED_FIELDS]
-    )
+    routed = with_line(records).where(F.col("line").contains(fam.marker))
+    return _parse(routed, (fam,), keep).drop("family")
 
 
 def parse_all(
@@ -125,33 +154,11 @@ def parse_all(
     the line contains, with a ``family`` column and the parsed fields.
 
     Each line is scanned once; a family's split runs only for lines holding its
-    marker.  Lines that hold no marker produce no row here.
+    marker, and every field is computed once before the rows are generated.
+    Lines that hold no marker produce no row here.
     """
     keep = keep or ["topic", "partition", "offset", "timestamp"]
-    src = with_line(records)
-    line = F.col("line")
-    split = src.select(
-        *keep,
-        *[
-            F.when(line.contains(f.marker), raw_split(line, f.marker)).alias(_parts_col(f))
-            for f in families
-        ],
-    )
-    tagged = [
-        F.when(
-            F.col(_parts_col(f)).isNotNull(),
-            F.struct(F.lit(f.name).alias("family"), _parsed_struct(f, F.col(_parts_col(f))).alias("p")),
-        )
-        for f in families
-    ]
-    exploded = split.select(*keep, F.explode(F.array(*tagged)).alias("_r")).where(
-        F.col("_r").isNotNull()
-    )
-    return exploded.select(
-        *keep,
-        F.col("_r.family").alias("family"),
-        *[F.col("_r.p")[c].alias(c) for c in PARSED_FIELDS],
-    )
+    return _parse(records, families, keep)
 
 
 def route(records: DataFrame, families: tuple[LogFamily, ...] = FAMILIES) -> DataFrame:
