@@ -137,3 +137,16 @@ def mean_gradient(train: DataFrame, weights: list[float]) -> DataFrame:
     coef = -s / (F.lit(1.0) + F.exp(s * margin))
     grads = [F.avg(coef * F.get(F.col("features"), i)).alias(f"g{i + 1}") for i in range(len(weights))]
     return train.agg(*grads)
+
+
+def accuracy(rows: DataFrame, weights: list[float], threshold: float = 0.5) -> float:
+    """Share of ``rows`` whose label the weights predict (probability above
+    ``threshold`` means 1), computed on the executors."""
+    import math
+
+    w = F.array(*[F.lit(float(x)) for x in weights])
+    margin = F.aggregate(F.zip_with("features", w, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
+    cut = math.log(threshold / (1.0 - threshold))
+    hit = ((margin > F.lit(cut)).cast("double") == F.col("label")).cast("double")
+    value = rows.agg(F.avg(hit)).first()[0]
+    return float(value) if value is not None else float("nan")

@@ -81,3 +81,20 @@ def test_logreg_gradient_near_zero(spark, sf001):
     weights = [r["weight"] for r in logreg_training(spark, sf001).orderBy("feature_index").collect()]
     grads = tr.mean_gradient(training_rows(spark, sf001), weights).first()
     assert max(abs(g) for g in grads) < 1e-4
+
+
+def test_logreg_summary_and_held_out_accuracy(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from logtally.plans.training import labelled_rows, logreg_summary, logreg_training
+
+    summary = logreg_summary(spark, sf001).first()
+    rows = labelled_rows(spark, sf001)
+    parts = rows.select(tr.split_part(F.col("line_no")).alias("part")).groupBy("part").count().collect()
+    sizes = {r["part"]: r["count"] for r in parts}
+    assert summary["intercept"] == 0.0 and summary["num_classes"] == 2 and summary["threshold"] == 0.5
+    assert summary["num_features"] == len(rows.first()["features"])
+    assert (summary["train_rows"], summary["test_rows"]) == (sizes["train"], sizes["test"])
+    weights = [r["weight"] for r in logreg_training(spark, sf001).orderBy("feature_index").collect()]
+    held_out = rows.where(tr.split_part(F.col("line_no")) == "test")
+    assert tr.accuracy(held_out, weights) > 0.85
