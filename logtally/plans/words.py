@@ -59,6 +59,10 @@ def window_sliding(
     return wd.window_counts(_records(spark, tables_dir), length, slide)
 
 
-def window_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The first ten sliding-window rows by window start and word."""
-    return wd.preview(window_sliding(spark, tables_dir))
+def window_preview(spark: SparkSession, tables_dir: str, console: bool = True) -> DataFrame:
+    """The first ten sliding-window rows by window start and word, also
+    printed to the console (a top-10, so printing costs one small job)."""
+    rows = wd.preview(window_sliding(spark, tables_dir))
+    if console:
+        rows.show(10, truncate=False)
+    return rows
