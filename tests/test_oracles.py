@@ -1,4 +1,4 @@
-"""Every query with reference SQL gives the same rows as DuckDB running that
+"""Every query with DuckDB SQL beside its code gives the same rows as DuckDB
 SQL over the same parquet tables."""
 
 import datetime as dt

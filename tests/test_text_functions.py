@@ -35,7 +35,7 @@ def test_split_char_examples(spark):
 
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.text(alphabet="#@~!x ", max_size=12), min_size=1, max_size=30))
-def test_split_matches_reference(spark, strings):
+def test_split_matches_java_split_model(spark, strings):
     df = spark.createDataFrame([(s,) for s in strings], "s string")
     markers = ["#@#", "#~@~#", "#~#", "#!@!#"]
     cols = [java_split(F.col("s"), m).alias(f"p{i}") for i, m in enumerate(markers)]
