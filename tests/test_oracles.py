@@ -1,5 +1,5 @@
 """Every query with DuckDB SQL beside its code gives the same rows as DuckDB
-SQL over the same parquet tables."""
+running that SQL over the same parquet tables."""
 
 import datetime as dt
 import math
