@@ -59,3 +59,10 @@ def test_versions_read_latest_marked(spark, workdir):
     assert current_version(spark, root) == 2
     assert sorted(tuple(r) for r in read_version(spark, root, schema).collect()) == [("a", 2), ("b", 1)]
     assert [tuple(r) for r in read_version(spark, root, schema, 1).collect()] == [("a", 1)]
+
+
+def test_is_dir(spark, sf001, workdir):
+    from logtally.sources.tables import is_dir
+
+    assert is_dir(spark, workdir) and not is_dir(spark, os.path.join(sf001, "log_messages.parquet"))
+    assert not is_dir(spark, os.path.join(workdir, "missing"))
