@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from logtally.functions import decode_utf8
+from logtally.functions import decode_utf8, utc_date
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
@@ -39,3 +40,15 @@ def lines(records: DataFrame) -> DataFrame:
     return records.select(
         "topic", "partition", "offset", "timestamp", decode_utf8("value").alias("line")
     )
+
+
+def redelivery(records: DataFrame) -> DataFrame:
+    """Records, distinct records and redelivered copies per topic partition and
+    arrival day (UTC).  Copies are identical rows, so they share a day."""
+    keyed = records.select("topic", "partition", "offset", utc_date(F.col("timestamp")).alias("arrival_day"))
+    per_record = keyed.groupBy("topic", "partition", "arrival_day", "offset").agg(F.count(F.lit(1)).alias("n"))
+    return per_record.groupBy("topic", "partition", "arrival_day").agg(
+        F.sum("n").cast("bigint").alias("records"),
+        F.count(F.lit(1)).alias("distinct_records"),
+        (F.sum("n") - F.count(F.lit(1))).cast("bigint").alias("copies"),
+    )

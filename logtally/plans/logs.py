@@ -21,7 +21,7 @@ from logtally.operators.logs import (
     parse_family,
     route,
 )
-from logtally.operators.messages import RECORD_KEY, decode_messages, dedupe_records
+from logtally.operators.messages import RECORD_KEY, decode_messages, dedupe_records, redelivery
 from logtally.sources.tables import read_table, shared_work_dir
 from logtally.sources.versions import read_version, write_version
 
@@ -47,6 +47,12 @@ def message_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedupe_records(_records(spark, tables_dir, parallel=False))
 
 
+def redelivery_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, distinct records and redelivered copies per log topic partition
+    and arrival day: how much the removal of copies removes."""
+    return redelivery(_records(spark, tables_dir, parallel=False))
+
+
 def log_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per record and family whose marker occurs in the line."""
     recs = dedupe_records(_records(spark, tables_dir).select(*RECORD_KEY, "value"))

@@ -18,6 +18,7 @@ SQL_DIR = Path(logs.__file__).resolve().parent / "sql"
 QUERIES = {
     "message_decode": logs.message_decode,
     "message_dedupe": logs.message_dedupe,
+    "redelivery_daily": logs.redelivery_daily,
     "log_route": logs.log_route,
     "log_route_overlap": logs.log_route_overlap,
     "unrouted_messages": logs.unrouted_messages,
@@ -64,6 +65,7 @@ QUERIES = {
     "labelled_rows_rejects": training.labelled_rows_rejects,
     "train_test_split": training.train_test_split,
     "log_rollup_stream": streams.log_rollup_stream,
+    "log_rollup_rejects_stream": streams.log_rollup_rejects_stream,
     "word_count_running_stream": streams.word_count_running_stream,
     "click_window_stream": streams.click_window_stream,
 }
