@@ -66,3 +66,17 @@ def test_is_dir(spark, sf001, workdir):
 
     assert is_dir(spark, workdir) and not is_dir(spark, os.path.join(sf001, "log_messages.parquet"))
     assert not is_dir(spark, os.path.join(workdir, "missing"))
+
+
+def test_command_line_finds_queries():
+    import pytest
+
+    from logtally.__main__ import find_query
+    from logtally.plans import logs, streams
+
+    assert find_query("log_counts_all") is logs.log_counts_all
+    assert find_query("log_rollup_stream") is streams.log_rollup_stream
+    with pytest.raises(SystemExit):
+        find_query("read_table")
+    with pytest.raises(SystemExit):
+        find_query("no_such_query")
