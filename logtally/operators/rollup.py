@@ -198,3 +198,21 @@ def top_apps(error_counts: DataFrame, k: int = 5) -> DataFrame:
     w = Window.partitionBy("atdate").orderBy(F.col("errors").desc(), F.col("app_name").asc())
     ranked = per_app.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("rank") <= k).select("atdate", "rank", "app_name", "errors")
+
+
+def error_trend(error_counts: DataFrame) -> DataFrame:
+    """Error lines per app and day (Java and PHP added) next to the app's
+    previous day with data, and the change.  The window runs over per-day sums,
+    so even the busiest app's partition holds one row per day."""
+    from pyspark.sql import Window
+
+    per_day = error_counts.groupBy("app_name", "atdate").agg(F.sum("log_count").cast("bigint").alias("errors"))
+    w = Window.partitionBy("app_name").orderBy("atdate")
+    return per_day.select(
+        "atdate",
+        "app_name",
+        "errors",
+        F.lag("atdate").over(w).alias("previous_day"),
+        F.lag("errors").over(w).alias("previous_errors"),
+        (F.col("errors") - F.lag("errors").over(w)).cast("bigint").alias("change"),
+    )

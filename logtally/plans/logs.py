@@ -221,3 +221,10 @@ def top_error_apps_daily(spark: SparkSession, tables_dir: str, k: int = 5) -> Da
     """The apps with the most Java and PHP error lines each day, ranked."""
     counts = rollup.daily_counts(_records(spark, tables_dir), _lookup(spark, tables_dir), (JAVA_ERROR, PHP_ERROR))
     return rollup.top_apps(counts, k)
+
+
+def app_error_trend_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Java and PHP error lines per app and day with the change against the
+    app's previous day with data."""
+    counts = rollup.daily_counts(_records(spark, tables_dir), _lookup(spark, tables_dir), (JAVA_ERROR, PHP_ERROR))
+    return rollup.error_trend(counts)

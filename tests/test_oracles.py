@@ -41,6 +41,7 @@ QUERIES = {
     "log_counts_all": logs.log_counts_all,
     "nginx_error_rate_daily": logs.nginx_error_rate_daily,
     "top_error_apps_daily": logs.top_error_apps_daily,
+    "app_error_trend_daily": logs.app_error_trend_daily,
     "offsets_next": offsets.offsets_next,
     "offsets_resume": offsets.offsets_resume,
     "offsets_commit": offsets.offsets_commit,
