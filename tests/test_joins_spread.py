@@ -1,0 +1,32 @@
+import contextlib
+import io
+
+from logtally.operators.joins import broadcast_if_small
+from logtally.sources.tables import spread
+
+
+def _plan(df) -> str:
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
+
+
+def test_spread_widens_only_tiny_scans(spark):
+    one = spark.range(100).coalesce(1)
+    assert spread(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    many = spark.range(1000).repartition(32)
+    assert spread(many).rdd.getNumPartitions() == 32
+
+
+def test_broadcast_only_under_the_row_bound(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        facts = spark.range(10000).withColumnRenamed("id", "k")
+        dim = spark.range(100).withColumnRenamed("id", "k")
+        small = facts.join(broadcast_if_small(dim, max_rows=1000), "k")
+        big = facts.join(broadcast_if_small(dim, max_rows=10), "k")
+        assert "BroadcastHashJoin" in _plan(small)
+        assert "BroadcastHashJoin" not in _plan(big)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
