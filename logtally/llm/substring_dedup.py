@@ -8,12 +8,15 @@ window has the same least-hashed place, the anchor.  Equal strings have equal an
 1. Blocks are ranked by the stretch behind the anchor that all their strings contain.
 2. Those that share it are ranked by everything that their strings cover together; equal
    blocks repeat as a whole.
-3. What is left, around the edges of repeats, is ranked start by start at full length.
+3. Where only some strings of a block may repeat, around the edges of repeats, the block is
+   cut into small pieces, which go through the same two steps, and those at last into
+   single starts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +29,10 @@ from logtally.llm.words import BASE, INVERSE, mixed
 LENGTH = 400
 GRAM = 16
 SEGMENT = 1 << 17
+PIECES = (16, 1)  # starts in a piece, round by round
 _VALUE = np.random.default_rng(67).integers(1, 1 << 63, 256, np.uint64)
+COLUMNS = ["key", "anchor", "first", "last", "alone", "core", "whole"]
+SCHEMA = "key bigint, anchor int, first int, last int, alone boolean, core bigint, whole bigint"
 LOW = np.uint64((1 << 20) - 1)
 
 
@@ -69,8 +75,8 @@ def _segments(data: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray,
 
 
 def _blocks(docs: DataFrame, length: int) -> DataFrame:
-    """One row per block: its text's ``key``, ``first`` and ``last`` start, and hashes of
-    the stretch all its strings contain and of all they cover."""
+    """One row per block: its text's ``key``, its ``anchor``, ``first`` and ``last`` start, and
+    hashes of the stretch all its strings contain and of all they cover."""
     window = length * 5 // 8
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,18 +92,19 @@ def _blocks(docs: DataFrame, length: int) -> DataFrame:
                     held = anchor[first]
                     core = hasher.stretch(sums, held, held + length - window + 1)
                     whole = mixed(hasher.stretch(sums, first, last + length) + (held - first).astype(np.uint64))
-                    found.append((np.full(len(first), i), first + at, last + at, core, whole))
+                    found.append((np.full(len(first), i), held + at, first + at, last + at, core, whole))
             if found:
-                row, first, last, core, whole = (np.concatenate(x) for x in zip(*found, strict=True))
-                columns = [batch.column("key").take(pa.array(row)), first.astype(np.int32), last.astype(np.int32), core.astype(np.int64), whole.astype(np.int64)]
-                yield pa.record_batch([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names=["key", "first", "last", "core", "whole"])
+                row, *places, core, whole = (np.concatenate(x) for x in zip(*found, strict=True))
+                columns = [batch.column("key").take(pa.array(row)), *(pa.array(x.astype(np.int32)) for x in places)]
+                columns += [pa.array(np.ones(len(row), bool)), *(pa.array(x.astype(np.int64)) for x in (core, whole))]
+                yield pa.record_batch(columns, names=COLUMNS)
 
-    return docs.select("key", "text").mapInArrow(run, "key bigint, first int, last int, core bigint, whole bigint")
+    return docs.select("key", "text").mapInArrow(run, SCHEMA)
 
 
-def _single_starts(blocks: DataFrame, length: int) -> DataFrame:
-    """Every start of the given blocks (rows of text and an array of ``first``, ``last`` and
-    ``alone``) with a hash of its string."""
+def _pieces(docs: DataFrame, size: int, length: int) -> DataFrame:
+    """Cut the blocks in ``parts`` of each text into pieces of ``size`` starts, counted from
+    the anchor, and hash those like blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher(SEGMENT + length)
@@ -105,17 +112,20 @@ def _single_starts(blocks: DataFrame, length: int) -> DataFrame:
             rows = zip(batch.column("key").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist(), batch.column("parts").to_pylist(), strict=True)
             for key, text, parts in rows:
                 data = np.frombuffer(text, np.uint8)
-                starts, hashes, alone = [], [], []
+                found = []
                 for part in parts:
-                    first, n = part["first"], part["last"] - part["first"] + 1
-                    at = np.arange(n)
-                    starts.append(at + first)
-                    hashes.append(hasher.stretch(hasher.sums(data[first : first + n + length - 1]), at, at + length))
-                    alone.append(np.full(n, part["alone"]))
-                columns = [np.concatenate(starts).astype(np.int32), np.concatenate(hashes).astype(np.int64), np.concatenate(alone)]
-                yield pa.record_batch([pa.array(np.full(len(columns[0]), key, np.int64)), *map(pa.array, columns)], names=["key", "first", "hash", "alone"])
+                    begin, end, anchor = part["first"], part["last"], part["anchor"]
+                    sums = hasher.sums(data[begin : end + length])
+                    grid = np.arange((begin - anchor) // size, (end - anchor) // size + 1) * size + anchor - begin
+                    first, last = np.maximum(grid, 0), np.minimum(grid + size - 1, end - begin)
+                    core = hasher.stretch(sums, grid + size - 1, grid + length)
+                    whole = mixed(hasher.stretch(sums, first, last + length) + (first - grid).astype(np.uint64))
+                    found.append((np.full(len(grid), anchor), first + begin, last + begin, np.full(len(grid), part["alone"]), core, whole))
+                anchor, first, last, alone, core, whole = (np.concatenate(x) for x in zip(*found, strict=True))
+                columns = [np.full(len(core), key, np.int64), *(x.astype(np.int32) for x in (anchor, first, last)), alone, *(x.astype(np.int64) for x in (core, whole))]
+                yield pa.record_batch([pa.array(x) for x in columns], names=COLUMNS)
 
-    return blocks.select("key", "text", "parts").mapInArrow(run, "key bigint, first int, hash bigint, alone boolean")
+    return docs.select("key", "text", "parts").mapInArrow(run, SCHEMA)
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
@@ -130,18 +140,24 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     given = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
     given = given.withColumn("key", F.xxhash64("id", "text"))
-    blocks = stored(_blocks(given, length), "blocks")
-    shared = blocks.groupBy("core").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("mixed")).where("n > 1")
-    blocks = stored(blocks.join(shared.drop("n"), "core"), "blocks")
-
-    classes = blocks.groupBy("core", "whole", "mixed").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "last")).alias("one"))
-    whole = blocks.join(classes.where("n > 1").select("core", "whole"), ["core", "whole"]).select("key", "first", "last")
-    edges = classes.where("mixed").select("one.*", (F.col("n") == 1).alias("alone"))
-    parts = edges.groupBy("key").agg(F.collect_list(F.struct("first", "last", "alone")).alias("parts"))
-    starts = stored(_single_starts(given.join(parts, "key"), length), "starts")
-    repeated = starts.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    single = starts.where("alone").join(repeated, "hash").select("key", "first", F.col("first").alias("last"))
-    runs = whole.union(single).distinct().groupBy("key").agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last"))
+    blocks, repeated = _blocks(given, length), []
+    for size in (*PIECES, None):
+        blocks = stored(blocks, "blocks")
+        shared = blocks.groupBy("core").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("mixed")).where("n > 1")
+        blocks = blocks.join(shared.drop("n"), "core")
+        if size:
+            blocks = stored(blocks, "blocks")
+            classes = blocks.groupBy("core", "whole", "mixed").agg(
+                F.count("*").alias("n"), F.min(F.struct("key", "first", "last", "anchor", "alone")).alias("one")
+            )
+            # a block that repeats as a whole still shows which strings of others repeat
+            edges = classes.where("mixed").select("one.key", F.struct("one.first", "one.last", "one.anchor", (F.col("one.alone") & (F.col("n") == 1)).alias("alone")).alias("part"))
+            parts = edges.groupBy("key").agg(F.collect_list("part").alias("parts"))
+            blocks, whole = _pieces(given.join(parts, "key"), size, length), blocks.join(classes.where("n > 1").select("core", "whole"), ["core", "whole"])
+        else:
+            whole = blocks
+        repeated.append(whole.where("alone").select("key", "first", "last"))
+    runs = reduce(DataFrame.union, repeated).distinct().groupBy("key").agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_blocks(batches, "text"):
