@@ -16,7 +16,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.llm.common import text_or_empty
+from logtally.llm.common import row_blocks, text_or_empty
 
 # Contractions, words, numbers and other signs, each with an optional space before, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -66,7 +66,7 @@ def encode(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _encoding(rank_file, pattern)
-        for batch in batches:
+        for batch in row_blocks(batches, "text"):
             packed = [
                 b"".join(np.array(coder.encode_ordinary(piece), "<u4").tobytes() for piece in pieces(text))
                 for text in batch.column("text").to_pylist()
@@ -85,7 +85,7 @@ def decode(tokens: DataFrame, rank_path: str, pattern: str = SPLIT_PATTERN) -> D
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _encoding(rank_file, pattern)
-        for batch in batches:
+        for batch in row_blocks(batches, "token_ids"):
             texts = [coder.decode_bytes(np.frombuffer(ids or b"", "<u4").tolist()) for ids in batch.column("token_ids").to_pylist()]
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, "decoded"])
 

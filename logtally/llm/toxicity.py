@@ -77,13 +77,12 @@ class FactorizationMachine:
         terms within ``margin`` of it are left out.
         Texts labelled 1 are the fewer and weigh ``positive`` times as much.
         """
-        owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-        terms, place = np.unique(np.concatenate([*rows, np.zeros(1, np.int32)]), return_inverse=True)
-        place = place[:-1]
-        count = np.bincount(place, minlength=len(terms))
-        toxic = np.bincount(place, labels[owner], minlength=len(terms))
+        terms, count = np.unique(np.concatenate([*rows, np.zeros(1, np.int32)]), return_counts=True)
+        ones, of_ones = np.unique(np.concatenate([*(r for r, y in zip(rows, labels, strict=True) if y), np.zeros(1, np.int32)]), return_counts=True)
+        toxic = np.zeros(len(terms))
+        toxic[np.searchsorted(terms, ones)] = of_ones
         share = (labels.sum() + 0.5) / (len(labels) + 1)
-        odds = np.log((toxic + prior * share) / (count - toxic + prior * (1 - share))) - np.log(share / (1 - share))
+        odds = np.log((toxic + prior * share) / (np.maximum(count - toxic, 0) + prior * (1 - share))) - np.log(share / (1 - share))
         kept = np.flatnonzero(np.abs(odds) > margin)
         if not len(kept):
             kept = np.zeros(1, np.int64)
@@ -92,7 +91,7 @@ class FactorizationMachine:
         rng = np.random.default_rng(seed)
         vectors = rng.normal(0, 0.01, (len(terms), factors)).astype(np.float32)
         model = cls(terms, values, np.zeros(len(terms), np.float32), vectors, float(np.log(share / (1 - share))))
-        found = [np.searchsorted(terms, r[np.isin(r, terms, assume_unique=True)]) for r in rows]
+        found = [np.searchsorted(terms, np.intersect1d(r, terms, assume_unique=True)) for r in rows]
         seen_w, seen_v = np.full(len(terms), 1e-2, np.float32), np.full((len(terms), factors), 1e-1, np.float32)
         seen_b = 1e-2
         for _ in range(epochs):
@@ -113,7 +112,7 @@ class FactorizationMachine:
         return model
 
 
-def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", max_rows: int = 12_000) -> FactorizationMachine:
+def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", max_rows: int = 10_000) -> FactorizationMachine:
     """Train on labelled texts: at most ``max_rows``, those with the smallest hashed ids.
 
     Rows with a null label are left out; a null text is empty.  With no rows the model
