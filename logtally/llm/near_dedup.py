@@ -237,16 +237,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     split = stored(placed.join(main.where("parts > 1"), "key"), "split")
     bounds = shared_weights(texts.join(split.select("id").distinct(), "id"), frequencies)
     split = split.join(bounds.where(F.col("common") >= (least - ROUNDING) * F.col("whole")), "id")
+    split = split.join(same.select(F.col("first").alias("id"), "bands"), "id")
     apart = split.where("component != main").select(
-        "key", F.col("id").alias("u"), F.col("component").alias("own"), F.col("whole").alias("whole_u"), F.col("common").alias("common_u")
+        "key", F.col("id").alias("u"), F.col("component").alias("own"), *(F.col(c).alias(f"{c}_u") for c in ("whole", "common", "bands"))
     )
     most = F.least("common", "common_u")
     rest = (
         apart.join(split, "key")
         .where((F.col("own") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("u") < F.col("id"))))
         .where(most >= (least - ROUNDING) * (F.col("whole") + F.col("whole_u") - most))
+        .where(F.col("key") == F.get(F.array_intersect("bands", "bands_u"), 0))  # each pair in its first bucket only
         .select("u", F.col("id").alias("v"))
-        .distinct()
     )
     rest = rest.join(first, ["u", "v"], "anti").join(first.select(F.col("v").alias("u"), F.col("u").alias("v")), ["u", "v"], "anti")
     more = similar_pairs(stored(rest, "pairs"), texts, frequencies, least)

@@ -25,6 +25,7 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+"
 # Log-likelihood ratio, in nats, from which a candidate is reported.
 LEAST_RATIO = 16.0
 CODES = 128
+OWN_WEIGHT = 8
 
 
 def _codes(text: Column) -> Column:
@@ -37,22 +38,30 @@ def fit(samples: DataFrame, token_col: str = "token", random_col: str = "is_rand
     ordinary, from labelled strings.
 
     Transition counts are summed on the executors; at most two tables of 128 by 128
-    counts reach the caller.  Each count starts at one half.  Null strings and null
+    counts reach the caller.  Null strings and null
     labels are left out; with no samples every ratio is 0.
     """
     codes = samples.where(F.col(token_col).isNotNull() & F.col(random_col).isNotNull()).select(
         F.col(random_col).alias("r"), _codes(F.col(token_col)).alias("codes")
     )
     pairs = codes.select("r", F.explode(F.expr(f"transform(slice(codes, 2, size(codes)), (c, i) -> codes[i] * {CODES} + c)")).alias("pair"))
-    counts: dict[bool, list[float]] = {True: [0.5] * CODES**2, False: [0.5] * CODES**2}
+    counts = {True: [0] * CODES**2, False: [0] * CODES**2}
     for row in pairs.groupBy("r", "pair").count().collect():
         counts[bool(row["r"])][row["pair"]] += row["count"]
-    ratios = []
+    likely = {label: _transitions(found) for label, found in counts.items()}
+    return [math.log(a) - math.log(b) for a, b in zip(likely[True], likely[False], strict=True)]
+
+
+def _transitions(counts: list[int]) -> list[float]:
+    """The probability of each character after each other one.  Where a pair is rare, the
+    second character's own frequency counts."""
+    total = sum(counts)
+    alone = [(sum(counts[code::CODES]) + 0.5) / (total + 0.5 * CODES) for code in range(CODES)]
+    likely = []
     for first in range(CODES):
-        rows = [counts[label][first * CODES : (first + 1) * CODES] for label in (True, False)]
-        shift = math.log(sum(rows[1])) - math.log(sum(rows[0]))
-        ratios += [math.log(a) - math.log(b) + shift for a, b in zip(*rows, strict=True)]
-    return ratios
+        row = counts[first * CODES : (first + 1) * CODES]
+        likely += [(n + OWN_WEIGHT * p) / (sum(row) + OWN_WEIGHT) for n, p in zip(row, alone, strict=True)]
+    return likely
 
 
 def randomness(text: Column, ratios: list[float]) -> Column:
