@@ -4,9 +4,8 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
-from pyspark.sql import types as T
 
-from logtally.sources.tables import KAFKA_SCHEMA
+from fixture_data import kafka_rows
 
 
 @pytest.fixture(scope="session")
@@ -40,37 +39,9 @@ def workdir():
     return tempfile.mkdtemp(prefix="logtally-run-")
 
 
-def kafka_rows(spark, values, topic="logs", partition=0, start_offset=0, start_ts=None, key=None):
-    """Kafka-shaped rows for test lines, one offset each (made-up records)."""
-    import datetime as dt
-
-    ts0 = start_ts or dt.datetime(2018, 10, 16, 12, 0, 0, tzinfo=dt.timezone.utc)
-    rows = []
-    for i, v in enumerate(values):
-        rows.append(
-            (
-                None if key is None else key.encode(),
-                None if v is None else v.encode("utf-8"),
-                topic,
-                partition,
-                start_offset + i,
-                ts0 + dt.timedelta(seconds=i),
-                0,
-            )
-        )
-    return spark.createDataFrame(rows, KAFKA_SCHEMA)
-
-
 @pytest.fixture()
 def make_records(spark):
     def make(values, **kw):
         return kafka_rows(spark, values, **kw)
 
     return make
-
-
-def lines_frame(spark, lines):
-    return spark.createDataFrame(
-        [(i + 1, line) for i, line in enumerate(lines)],
-        T.StructType([T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType())]),
-    )

@@ -1,5 +1,11 @@
 """Small inputs with hand-worked results, including odd rows."""
 
+import datetime as dt
+
+from pyspark.sql import types as T
+
+from logtally.sources.tables import KAFKA_SCHEMA
+
 LOOKUP_LINES = [
     "shop:web=retail",
     "pay:billing=finance",
@@ -62,3 +68,29 @@ EXPECTED_REJECTS = [
     (19, "nginx_access", "empty_status"),
     (20, None, "unrouted"),
 ]
+
+
+def kafka_rows(spark, values, topic="logs", partition=0, start_offset=0, start_ts=None, key=None):
+    """Kafka-shaped rows for test lines, one offset each (made-up records)."""
+    ts0 = start_ts or dt.datetime(2018, 10, 16, 12, 0, 0, tzinfo=dt.timezone.utc)
+    rows = []
+    for i, v in enumerate(values):
+        rows.append(
+            (
+                None if key is None else key.encode(),
+                None if v is None else v.encode("utf-8"),
+                topic,
+                partition,
+                start_offset + i,
+                ts0 + dt.timedelta(seconds=i),
+                0,
+            )
+        )
+    return spark.createDataFrame(rows, KAFKA_SCHEMA)
+
+
+def lines_frame(spark, lines):
+    return spark.createDataFrame(
+        [(i + 1, line) for i, line in enumerate(lines)],
+        T.StructType([T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType())]),
+    )

@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from logtally.operators import clicks as ck
 from logtally.operators import training as tr
-from conftest import lines_frame
+from fixture_data import lines_frame
 
 
 def test_click_parse_encode_round_trip(spark, make_records):

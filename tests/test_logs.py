@@ -1,5 +1,4 @@
-from fixture_data import EXPECTED_COUNTS, EXPECTED_REJECTS, LOG_LINES, LOOKUP_LINES
-from conftest import lines_frame
+from fixture_data import EXPECTED_COUNTS, EXPECTED_REJECTS, LOG_LINES, LOOKUP_LINES, lines_frame
 from pyspark.sql import functions as F
 
 from logtally.operators import lookup as lk

@@ -6,8 +6,7 @@ import datetime as dt
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from fixture_data import LOG_LINES, LOOKUP_LINES
-from conftest import kafka_rows, lines_frame
+from fixture_data import LOG_LINES, LOOKUP_LINES, kafka_rows, lines_frame
 from pyspark.sql import functions as F
 
 from logtally.operators import rollup
