@@ -1,5 +1,5 @@
-"""Click events: tab-separated messages of six fields, their typed form, a
-distributed generator and the stale-date check."""
+"""Click events: tab-separated messages of six fields, their typed form and
+the stale-date check."""
 
 from __future__ import annotations
 
@@ -8,17 +8,13 @@ from pyspark.sql import functions as F
 
 from logtally.functions import decode_utf8, utc_date_of_millis
 
-# Channel and action names of generated clicks, in the producer's order.
-CHANNELS = ["Spark", "Scala", "Kafka", "Flink", "Hadoop", "Storm", "Hive", "Impala", "HBase", "ML"]
-ACTIONS = ["View", "Register"]
-USERS = 2000
-PAGES = 2000
-NULL_USER_ONE_IN = 8
-
 CLICK_COLUMNS = ["event_date", "ts_ms", "user_id", "page_id", "channel", "action"]
 
 _INT = r"^-?[0-9]+\z"
 
+# Epoch milliseconds of the years 1 to 9999; other times have no date.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
 
 def parse_clicks(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed click events; a line that does not give six well-formed fields
@@ -47,7 +43,7 @@ def parse_clicks(records: DataFrame, keep: list[str] | None = None) -> DataFrame
     valid = (
         F.col("_six")
         & F.col("event_date").isNotNull()
-        & F.col("ts_ms").isNotNull()
+        & F.col("ts_ms").between(FIRST_MS, LAST_MS)
         & (F.col("_user_null") | F.col("user_id").isNotNull())
         & F.col("page_id").isNotNull()
     )
@@ -81,36 +77,6 @@ def date_check(clicks: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
-def _uniform(seed: int, name: str, n: int) -> Column:
-    """A repeatable draw in 0..n-1 from the row id, seed and field name."""
-    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(name), F.col("id").cast("string")))
-    return F.pmod(F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint"), F.lit(n))
-
-
-def generate_clicks(rows: DataFrame, start_ms: int, step_ms: int = 500, seed: int = 42) -> DataFrame:
-    """Synthetic clicks, one per row of ``rows`` (a column ``id`` such as from
-    ``spark.range``), spread over executors like any other scan.
-
-    The user is null one time in eight, else uniform in 0..1999; the page is
-    uniform in 0..1999; channel and action are uniform choices.  The date is
-    taken from the timestamp itself, so it never goes stale.
-    """
-    ts = F.lit(start_ms) + F.col("id") * F.lit(step_ms)
-    user = F.when(_uniform(seed, "user_null", NULL_USER_ONE_IN) == 0, F.lit(None).cast("bigint")).otherwise(
-        _uniform(seed, "user", USERS)
-    )
-    channels = F.array(*[F.lit(c) for c in CHANNELS])
-    actions = F.array(*[F.lit(a) for a in ACTIONS])
-    return rows.select(
-        utc_date_of_millis(ts).alias("event_date"),
-        ts.cast("bigint").alias("ts_ms"),
-        user.alias("user_id"),
-        _uniform(seed, "page", PAGES).alias("page_id"),
-        F.element_at(channels, (_uniform(seed, "channel", len(CHANNELS)) + 1).cast("int")).alias("channel"),
-        F.element_at(actions, (_uniform(seed, "action", len(ACTIONS)) + 1).cast("int")).alias("action"),
-    )
-
-
 def to_messages(clicks: DataFrame) -> DataFrame:
     """Clicks as keyless Kafka messages (``value`` string), ready for a Kafka sink."""
     return clicks.select(F.lit(None).cast("string").alias("key"), encode_click(*[F.col(c) for c in CLICK_COLUMNS]).alias("value"))

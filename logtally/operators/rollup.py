@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions import decode_utf8, utc_date
-from logtally.operators.joins import broadcast_if_small
 from logtally.operators.logs import FAMILIES, UNROUTED, LogFamily, is_unrouted, parse_all
 from logtally.operators.lookup import app_hierarchy
 
@@ -51,8 +50,8 @@ def _owner_columns(owner_rule: str):
 
 
 def owner_hierarchy(lookup: DataFrame) -> DataFrame:
-    """The lookup's hierarchy, marked for broadcast when it is small enough."""
-    return broadcast_if_small(app_hierarchy(lookup))
+    """The lookup's hierarchy; Spark broadcasts it where its size allows."""
+    return app_hierarchy(lookup)
 
 
 def resolve_owners(
@@ -148,7 +147,7 @@ def unmapped_apps(records: DataFrame, lookup: DataFrame) -> DataFrame:
         F.min("atdate").alias("first_day"),
         F.max("atdate").alias("last_day"),
     )
-    keys = broadcast_if_small(lookup.select(F.col("app_key")))
+    keys = lookup.select(F.col("app_key"))
     missing = per_app.join(keys, per_app["lookup_key"] == keys["app_key"], "left_anti")
     return missing.select(
         "family", F.col("app").alias("app_name"), "lines", "first_day", "last_day"

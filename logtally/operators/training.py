@@ -15,7 +15,6 @@ BAD_WIDTH = "bad_width"
 
 # A decimal number: optional sign, digits, optional fraction, optional exponent.
 NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
-ALL_NUMBERS = rf"^{NUMBER}(\t{NUMBER})*\z"
 
 TRAIN_PERCENT = 70
 SPLIT_SEED = "42"
@@ -29,11 +28,10 @@ def line_checks(lines: DataFrame) -> DataFrame:
     """
     fields = java_split_char(F.col("line"), "\t")
     with_fields = lines.select("line_no", "line", fields.alias("fields"))
-    stripped = F.array_join(F.col("fields"), "\t")
     label = F.get(F.col("fields"), 0).try_cast("double")
     reason = (
         F.when(F.size("fields") < 2, F.lit(TOO_FEW_FIELDS))
-        .when(~stripped.rlike(ALL_NUMBERS), F.lit(BAD_NUMBER))
+        .when(~F.forall("fields", lambda f: f.rlike(rf"^{NUMBER}\z")), F.lit(BAD_NUMBER))
         .when(~label.isin(0.0, 1.0), F.lit(BAD_LABEL))
     )
     return with_fields.select(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logtally.operators import clicks as ck
 from logtally.operators.messages import RECORD_KEY, dedupe_records
@@ -26,14 +25,3 @@ def click_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def click_date_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks whose event_date is not the UTC date of their timestamp."""
     return ck.date_check(click_parse(spark, tables_dir))
-
-
-def click_generate(spark: SparkSession, tables_dir: str, seed: int = 42, step_ms: int = 500) -> DataFrame:
-    """Synthetic clicks, as many as the click table holds, starting at its
-    first broker time and spaced ``step_ms`` apart; a load generator whose
-    draws are MD5 buckets of the row id, so any engine can repeat them."""
-    stats = read_table(spark, tables_dir, CLICKS).agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.unix_millis("timestamp")).alias("start")
-    ).first()
-    n, start = int(stats["n"]), int(stats["start"] or 0)
-    return ck.generate_clicks(spark.range(n), start_ms=start, step_ms=step_ms, seed=seed)

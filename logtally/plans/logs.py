@@ -29,8 +29,8 @@ LOGS = "log_messages"
 LOOKUP_LINES = "app_mapping_lines"
 
 
-def _records(spark: SparkSession, tables_dir: str, parallel: bool = True) -> DataFrame:
-    return read_table(spark, tables_dir, LOGS, parallel=parallel)
+def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, LOGS)
 
 
 def _lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,18 +39,18 @@ def _lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every log record with key and value decoded as UTF-8, copies included."""
-    return decode_messages(_records(spark, tables_dir, parallel=False))
+    return decode_messages(_records(spark, tables_dir))
 
 
 def message_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One copy of each log record, all seven columns unchanged."""
-    return dedupe_records(_records(spark, tables_dir, parallel=False))
+    return dedupe_records(_records(spark, tables_dir))
 
 
 def redelivery_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records, distinct records and redelivered copies per log topic partition
     and arrival day: how much the removal of copies removes."""
-    return redelivery(_records(spark, tables_dir, parallel=False))
+    return redelivery(_records(spark, tables_dir))
 
 
 def log_route(spark: SparkSession, tables_dir: str) -> DataFrame:

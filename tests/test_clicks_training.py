@@ -13,6 +13,7 @@ def test_click_parse_encode_round_trip(spark, make_records):
         "2026-02-30\t1\t1\t2\tx\ty",
         "2026-03-02\tabc\t1\t2\tx\ty",
         "2026-03-02\t1\tnope\t2\tx\ty",
+        "2026-03-02\t9000000000000000000\t1\t2\tx\ty",
     ]
     parsed = ck.parse_clicks(make_records(values))
     rows = {r["offset"]: r for r in parsed.collect()}
@@ -29,21 +30,6 @@ def test_date_check(spark, make_records):
     assert [(r["offset"], r["days_behind"]) for r in rows] == [(0, 1)]
 
 
-def test_generator_is_repeatable_and_in_range(spark):
-    gen = ck.generate_clicks(spark.range(5000), start_ms=1539691200000)
-    stats = gen.agg(
-        F.count("*"),
-        F.sum(F.col("user_id").isNull().cast("int")),
-        F.min("page_id"), F.max("page_id"), F.countDistinct("channel"), F.countDistinct("action"),
-    ).first()
-    assert stats[0] == 5000 and 400 < stats[1] < 850
-    assert stats[2] >= 0 and stats[3] <= 1999 and stats[4] == 10 and stats[5] == 2
-    again = ck.generate_clicks(spark.range(5000), start_ms=1539691200000)
-    assert gen.exceptAll(again).count() == 0
-    back = ck.parse_clicks(ck.to_messages(gen).select(F.col("value").cast("binary").alias("value")), keep=[])
-    assert back.exceptAll(gen).count() == 0
-
-
 LABELLED = [
     "1\t2.0\t-0.5",
     "0\t1e-1\t3\t",
@@ -98,3 +84,8 @@ def test_logreg_summary_and_held_out_accuracy(spark, sf001):
     weights = [r["weight"] for r in logreg_training(spark, sf001).orderBy("feature_index").collect()]
     held_out = rows.where(tr.split_part(F.col("line_no")) == "test")
     assert tr.accuracy(held_out, weights) > 0.85
+
+
+def test_very_wide_lines_parse(spark):
+    row = tr.labelled_rows(lines_frame(spark, ["1" + "\t0.5" * 20_000])).first()
+    assert row["label"] == 1 and len(row["features"]) == 20_000

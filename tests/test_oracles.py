@@ -61,7 +61,6 @@ QUERIES = {
     "click_parse": clicks.click_parse,
     "click_encode": clicks.click_encode,
     "click_date_check": clicks.click_date_check,
-    "click_generate": clicks.click_generate,
     "labelled_rows": training.labelled_rows,
     "labelled_rows_rejects": training.labelled_rows_rejects,
     "train_test_split": training.train_test_split,
