@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.sources.tables import shared_work_dir
 
+FILTER_BITS = 1 << 25
+
 
 def text_or_empty(name: str) -> Column:
     """The named text column, with null read as the empty text."""
@@ -37,3 +41,31 @@ def row_blocks(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = 1
             held += size or 0
         if start < len(sizes):
             yield batch.slice(start)
+
+
+def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``rows`` whose ``id`` is among ``ids``, which holds each id once.
+
+    A Bloom filter of 4 MB drops most other rows before the join, so that wide rows are
+    shuffled only where they are wanted.  The more ids there are, the more other rows pass
+    it; the join then drops them.
+    """
+    places = [F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(FILTER_BITS)) for seed in (1, 2)]
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = np.zeros(FILTER_BITS, bool)
+        for batch in batches:
+            for column in batch.columns:
+                marked[column.to_numpy()] = True
+        yield pa.record_batch([pa.array([np.packbits(marked).tobytes()])], names=["bits"])
+
+    parts = ids.select(places[0].alias("a"), places[1].alias("b")).mapInArrow(mark, "bits binary")
+    empty = np.zeros(FILTER_BITS // 8, np.uint8)
+    bits = parts.rdd.map(lambda r: np.frombuffer(r["bits"], np.uint8)).treeAggregate(empty, np.bitwise_or, np.bitwise_or)
+
+    @F.pandas_udf("boolean")
+    def maybe(a: pd.Series, b: pd.Series) -> pd.Series:
+        first, second = ((bits[x.to_numpy() >> 3] >> (7 - (x.to_numpy() & 7)).astype(np.uint8)) & 1 for x in (a, b))
+        return pd.Series((first & second).astype(bool))
+
+    return rows.where(maybe(*places)).join(ids, "id")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.llm.common import row_blocks, stored, text_or_empty
+from logtally.llm.common import row_blocks, rows_with_ids, stored, text_or_empty
 from logtally.llm.components import connected_components
 from logtally.llm.words import mixed, word_hashes
 
@@ -225,7 +225,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     central = buckets.groupBy("id").agg(F.sum("n").alias("weight"))
     leaders = buckets.join(central, "id").groupBy("key").agg(F.min(F.struct(-F.col("weight"), F.col("id"))).getField("id").alias("v"))
     first = stored(buckets.join(leaders, "key").where("id != v").select(F.col("id").alias("u"), "v").distinct(), "pairs")
-    texts = stored(given.join(buckets.select("id").distinct(), "id"), "texts")
+    texts = stored(rows_with_ids(given, buckets.select("id").distinct()), "texts")
     links = stored(similar_pairs(first, texts, frequencies, least), "links")
 
     classes = connected_components(links)

@@ -23,6 +23,7 @@ from logtally.llm import (
     toxicity,
     url_filter,
 )
+from logtally.llm.common import rows_with_ids
 from logtally.llm.queries import HOST_RULES, rank_file
 from logtally.llm.spans import with_matches
 
@@ -99,6 +100,13 @@ def test_near_duplicates_keep_chains_together(spark):
     assert [i for i in range(9) if found[i].kept] == [0, 5, 6, 8]
 
 
+def test_rows_with_ids(spark):
+    rows = spark.range(3000).withColumn("text", F.col("id").cast("string"))
+    for wanted in ([], [5], range(0, 6000, 7)):
+        ids = spark.createDataFrame([(i,) for i in wanted], "id long")
+        assert sorted(r.id for r in rows_with_ids(rows, ids).collect()) == [i for i in wanted if i < 3000]
+
+
 def test_samples_agree_as_often_as_weights_overlap():
     draw = np.random.default_rng(1)
     shingles, weights = np.unique(draw.integers(0, 1 << 63, 900, np.uint64)), draw.random(900).astype(np.float32) + 0.1
