@@ -9,6 +9,8 @@ empty fields are dropped; extra fields are allowed and ignored.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -124,11 +126,19 @@ def with_line(records: DataFrame) -> DataFrame:
     return records.withColumn("line", decode_utf8("value"))
 
 
-def _parse(records: DataFrame, families: tuple[LogFamily, ...], keep: list[str]) -> DataFrame:
+def _unrouted_struct() -> Column:
+    """The row of a record that no family takes."""
+    nothing = [F.lit(None).cast("string").alias(c) for c in ["family", *PARSED_FIELDS[:-1]]]
+    return F.struct(*nothing, F.lit(UNROUTED).alias("reject_reason"))
+
+
+def _parse(records: DataFrame, families: tuple[LogFamily, ...], keep: list[str], unrouted: bool = False) -> DataFrame:
     line = F.col("line")
     split = with_line(records).select(*keep, *[c for f in families for c in _field_columns(f, line)])
     fields = split.select(*keep, *[c for f in families for c in _scalar_columns(f)])
     tagged = [F.when(F.col(_col(f, "routed")), _parsed_struct(f)) for f in families]
+    if unrouted:
+        tagged.append(F.when(~reduce(or_, [F.col(_col(f, "routed")) for f in families]), _unrouted_struct()))
     exploded = fields.select(*keep, F.explode(F.array(*tagged)).alias("_r")).where(F.col("_r").isNotNull())
     return exploded.select(*keep, *[F.col(f"_r.{c}").alias(c) for c in ["family"] + PARSED_FIELDS])
 
@@ -149,16 +159,18 @@ def parse_all(
     records: DataFrame,
     families: tuple[LogFamily, ...] = FAMILIES,
     keep: list[str] | None = None,
+    unrouted: bool = False,
 ) -> DataFrame:
     """Route and parse in one pass: one row per record and family whose marker
     the line contains, with a ``family`` column and the parsed fields.
 
     Each line is scanned once; a family's split runs only for lines holding its
     marker, and every field is computed once before the rows are generated.
-    Lines that hold no marker produce no row here.
+    Lines that hold no marker, and null ones, produce no row, or with ``unrouted``
+    one row without a family.
     """
     keep = keep or ["topic", "partition", "offset", "timestamp"]
-    return _parse(records, families, keep)
+    return _parse(records, families, keep, unrouted)
 
 
 def route(records: DataFrame, families: tuple[LogFamily, ...] = FAMILIES) -> DataFrame:

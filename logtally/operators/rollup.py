@@ -8,19 +8,26 @@ owner lookup is joined, which makes the join input as small as the result.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions import decode_utf8, utc_date
-from logtally.operators.logs import FAMILIES, UNROUTED, LogFamily, is_unrouted, parse_all
+from logtally.functions import field, raw_split, trim_control, utc_date
+from logtally.operators.logs import FAMILIES, LogFamily, parse_all, parse_family, with_line
 from logtally.operators.lookup import app_hierarchy
+from logtally.operators.messages import RECORD_KEY
 
+# where Java and PHP error lines keep their message
+MESSAGE_FIELD = 4
 TOTALS_KEY = ["family", "atdate", "collation_sum_name", "collation_name", "app_name", "detail"]
 
 
-def counted_lines(records: DataFrame, families: tuple[LogFamily, ...] = FAMILIES) -> DataFrame:
-    """Valid parsed lines, one row per record and family."""
-    parsed = parse_all(records, families, keep=["topic", "partition", "offset", "timestamp"])
+def counted_lines(
+    records: DataFrame, families: tuple[LogFamily, ...] = FAMILIES, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Valid parsed lines, one row per record and family, with the columns ``keep``."""
+    parsed = parse_all(records, families, keep=[*RECORD_KEY, *keep])
     return (
         parsed.where(F.col("reject_reason").isNull())
         .drop("reject_reason")
@@ -101,38 +108,82 @@ def daily_counts(
     return resolve_owners(per_app, lookup, families, hierarchy)
 
 
+def _rejected(records: DataFrame, families: tuple[LogFamily, ...], keep: list[str]) -> DataFrame:
+    """Malformed lines and unrouted records, one row per record and family."""
+    parsed = parse_all(records, families, keep=keep, unrouted=True)
+    return parsed.where(F.col("reject_reason").isNotNull()).select(*keep, "family", "reject_reason").distinct()
+
+
 def quarantine(records: DataFrame, families: tuple[LogFamily, ...] = FAMILIES) -> DataFrame:
     """Malformed lines per family with the reason, and unrouted records with
     family null and reason ``unrouted``; one row per record and family."""
-    src = records.select("topic", "partition", "offset", "timestamp", decode_utf8("value").alias("line"))
-    rejected = (
-        parse_all(src, families, keep=["topic", "partition", "offset", "timestamp", "line"])
-        .where(F.col("reject_reason").isNotNull())
-        .select("topic", "partition", "offset", "timestamp", "family", "reject_reason", "line")
-    )
-    unrouted = src.where(is_unrouted(F.col("line"), families)).select(
-        "topic",
-        "partition",
-        "offset",
-        "timestamp",
-        F.lit(None).cast("string").alias("family"),
-        F.lit(UNROUTED).alias("reject_reason"),
-        "line",
+    rows = _rejected(with_line(records), families, [*RECORD_KEY, "timestamp", "line"])
+    return rows.select(*RECORD_KEY, "timestamp", "family", "reject_reason", F.col("line").alias("value_text"))
+
+
+def reject_counts(
+    records: DataFrame, by_arrival_day: bool = False, families: tuple[LogFamily, ...] = FAMILIES
+) -> DataFrame:
+    """Malformed and unrouted records per (family, reason), optionally per arrival
+    day.  Copies are told by the record key, so no text is shuffled."""
+    keys = ["family", "reject_reason"]
+    if not by_arrival_day:
+        return _rejected(records, families, RECORD_KEY).groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
+    rows = _rejected(records, families, [*RECORD_KEY, "timestamp"])
+    return rows.groupBy(utc_date(F.col("timestamp")).alias("arrival_day"), *keys).agg(F.count(F.lit(1)).alias("count"))
+
+
+def error_signatures(records: DataFrame, families: tuple[LogFamily, ...]) -> DataFrame:
+    """Valid error lines per app and kind of error, with first and last sighting.
+
+    The kind is the message up to its first colon or line feed.  Only that part of a
+    message leaves the scan, never its stack trace.
+    """
+    found = []
+    for fam in families:
+        lines = parse_family(records, fam, keep=[*RECORD_KEY, "timestamp", "line"]).where(F.col("reject_reason").isNull())
+        message = field(raw_split(F.col("line"), fam.marker), MESSAGE_FIELD)
+        kind = F.substring_index(F.substring_index(message, "\n", 1), ":", 1)
+        found.append(
+            lines.select(
+                *RECORD_KEY, "timestamp", F.lit(fam.name).alias("family"), F.col("app").alias("app_name"), kind.alias("signature")
+            )
+        )
+    rows = reduce(DataFrame.unionByName, found).distinct()
+    return rows.groupBy("family", "app_name", "signature").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
     )
-    return (
-        rejected.unionByName(unrouted)
-        .distinct()
-        .withColumnRenamed("line", "value_text")
+
+
+def reowned(totals: DataFrame, lookup: DataFrame, families: tuple[LogFamily, ...] = FAMILIES) -> DataFrame:
+    """Stored totals under the owners that ``lookup`` gives their apps now.  Rows of
+    families not in ``families`` keep their owners."""
+    known = F.col("family").isin([f.name for f in families])
+    as_written = F.col("family").isin([f.name for f in families if not f.trim_key])
+    app = F.col("app_name")
+    counts = totals.where(known).select(
+        "family", "atdate", app.alias("app"), F.when(as_written, app).otherwise(trim_control(app)).alias("lookup_key"), "detail", "log_count"
     )
+    return resolve_owners(counts, lookup, families).unionByName(totals.where(~known | F.col("family").isNull()))
 
 
-def reject_counts(quarantined: DataFrame, by_arrival_day: bool = False) -> DataFrame:
-    """Quarantined records per (family, reason), optionally per arrival day."""
-    keys = ["family", "reject_reason"]
-    if by_arrival_day:
-        quarantined = quarantined.withColumn("arrival_day", utc_date(F.col("timestamp")))
-        keys = ["arrival_day"] + keys
-    return quarantined.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
+def group_report(totals: DataFrame) -> DataFrame:
+    """Errors and requests of each owning group and day over all log families."""
+    errors = F.col("family").isin("java_error", "php_error")
+    named = totals.where(errors | F.col("family").isin("nginx_error", "nginx_access")).withColumn(
+        "group_name", F.when(errors, F.col("collation_name")).otherwise(F.col("collation_sum_name"))
+    )
+    requests = F.col("family") == "nginx_access"
+    measures = {
+        "java_errors": F.col("family") == "java_error",
+        "php_errors": F.col("family") == "php_error",
+        "nginx_errors": F.col("family") == "nginx_error",
+        "requests": requests,
+        "failed_requests": requests & F.col("detail").eqNullSafe("500"),
+    }
+    return named.groupBy("atdate", "group_name").agg(
+        *[F.sum(F.when(rows, F.col("log_count")).otherwise(0)).cast("bigint").alias(name) for name, rows in measures.items()]
+    )
 
 
 def unmapped_apps(records: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -157,7 +208,7 @@ def unmapped_apps(records: DataFrame, lookup: DataFrame) -> DataFrame:
 def late_arrivals(records: DataFrame) -> DataFrame:
     """Per family and day: counted lines, those reaching the broker on a later
     UTC day, and the largest delay in days."""
-    counted = counted_lines(records)
+    counted = counted_lines(records, keep=("timestamp",))
     day = F.when(F.col("atdate").rlike("^[0-9]{8}$"), F.try_to_date(F.col("atdate"), "yyyyMMdd"))
     dated = counted.select(
         "family", "atdate", day.alias("day"), utc_date(F.col("timestamp")).alias("arrival")

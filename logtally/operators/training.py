@@ -148,3 +148,31 @@ def accuracy(rows: DataFrame, weights: list[float], threshold: float = 0.5) -> f
     hit = ((margin > F.lit(cut)).cast("double") == F.col("label")).cast("double")
     value = rows.agg(F.avg(hit)).first()[0]
     return float(value) if value is not None else float("nan")
+
+
+def evaluate(rows: DataFrame, weights: list[float]) -> DataFrame:
+    """Per ``part`` of ``rows`` (``part``, ``label``, ``features``): the number of rows,
+    accuracy, area under the ROC curve and mean log loss of a model without intercept.
+
+    The area is exact, equal margins counting half, and null where a part lacks a label.
+    """
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    w = F.array(*[F.lit(float(x)) for x in weights])
+    margin = F.aggregate(F.zip_with("features", w, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
+    scored = rows.select("part", "label", margin.alias("margin"))
+    against = F.when(F.col("label") == 1.0, -F.col("margin")).otherwise(F.col("margin"))
+    loss = F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
+    hit = (F.col("margin") > 0).cast("double") == F.col("label")
+    measures = scored.groupBy("part").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(hit.cast("double")).alias("accuracy"),
+        F.avg(loss).alias("log_loss"),
+    )
+    curve = BinaryClassificationEvaluator(rawPredictionCol="margin", numBins=0)
+    area = F.lit(None).cast("double")
+    for part in ("train", "test"):
+        chosen = scored.where(F.col("part") == part)
+        if len(chosen.select("label").distinct().take(2)) == 2:
+            area = F.when(F.col("part") == part, F.lit(curve.evaluate(chosen))).otherwise(area)
+    return measures.select("part", "rows", "accuracy", area.alias("auc"), "log_loss")

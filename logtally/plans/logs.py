@@ -132,12 +132,18 @@ def log_quarantine(spark: SparkSession, tables_dir: str, store_dir: str | None =
 
 def log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined records counted per family and reason."""
-    return rollup.reject_counts(rollup.quarantine(_records(spark, tables_dir)))
+    return rollup.reject_counts(_records(spark, tables_dir))
 
 
 def log_rejects_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined records counted per arrival day (UTC), family and reason."""
-    return rollup.reject_counts(rollup.quarantine(_records(spark, tables_dir)), by_arrival_day=True)
+    return rollup.reject_counts(_records(spark, tables_dir), by_arrival_day=True)
+
+
+def error_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each app's Java and PHP errors by kind, with first and last sighting, to see
+    what causes them and what is new."""
+    return rollup.error_signatures(_records(spark, tables_dir), (JAVA_ERROR, PHP_ERROR))
 
 
 def app_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:

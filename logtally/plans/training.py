@@ -68,3 +68,10 @@ def logreg_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         ],
         "intercept double, num_features int, num_classes int, threshold double, train_rows bigint, test_rows bigint",
     )
+
+
+def logreg_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the model does on the held-out rows beside its own training rows."""
+    rows = labelled_rows(spark, tables_dir).withColumn("part", tr.split_part(F.col("line_no")))
+    model = tr.fit_logistic(training_rows(spark, tables_dir))
+    return tr.evaluate(rows, model.coefficients.toArray().tolist())

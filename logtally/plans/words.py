@@ -9,7 +9,7 @@ from logtally.operators import totals as tt
 from logtally.operators import words as wd
 from logtally.operators.messages import RECORD_KEY, dedupe_records
 from logtally.sources.tables import WORD_TOTALS_SCHEMA, read_table, shared_work_dir
-from logtally.sources.versions import read_version, write_version
+from logtally.sources.versions import latest_or, read_version, write_version
 
 TEXT = "text_messages"
 WORD_TOTALS = "word_totals"
@@ -31,8 +31,9 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_totals_merge(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Stored word totals plus this table's word counts, written as the next
-    version of the word table at ``store_dir`` and read back from it."""
-    stored = read_table(spark, tables_dir, WORD_TOTALS)
+    version of the word table at ``store_dir`` and read back from it.  A later run
+    with the same ``store_dir`` adds to what the last one wrote."""
+    stored = latest_or(spark, store_dir, WORD_TOTALS_SCHEMA, read_table(spark, tables_dir, WORD_TOTALS))
     merged = tt.merge(stored, word_count(spark, tables_dir), ["word"], "count")
     root = store_dir or shared_work_dir(spark, "word_totals")
     number = write_version(merged, root)

@@ -7,6 +7,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logtally.sources.tables import path_exists
@@ -31,7 +32,8 @@ def write_version(df: DataFrame, root: str, partition_by: list[str] | None = Non
     """Write ``df`` as the next version of the table at ``root``; returns its number."""
     spark = df.sparkSession
     number = (current_version(spark, root) or 0) + 1
-    rows = df.repartition(*partition_by) if partition_by else df
+    # a large folder is split over several tasks, small ones share a task
+    rows = df.hint("rebalance", *[F.col(c) for c in partition_by]) if partition_by else df
     writer = rows.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -49,3 +51,9 @@ def read_version(spark: SparkSession, root: str, schema: T.StructType, number: i
         return spark.createDataFrame([], schema)
     path = os.path.join(root, f"version={number}")
     return spark.read.schema(schema).option("basePath", path).parquet(path).select(*[f.name for f in schema.fields])
+
+
+def latest_or(spark: SparkSession, root: str | None, schema: T.StructType, first: DataFrame) -> DataFrame:
+    """The current version of the table at ``root``, or ``first`` where there is none yet."""
+    number = current_version(spark, root) if root else None
+    return first if number is None else read_version(spark, root, schema, number)

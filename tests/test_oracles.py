@@ -49,6 +49,7 @@ QUERIES = {
     "totals_recent": totals.totals_recent,
     "totals_merge": totals.totals_merge,
     "totals_changes": totals.totals_changes,
+    "totals_compacted": totals.totals_compacted,
     "totals_duplicate_keys": totals.totals_duplicate_keys,
     "jdbc_roundtrip": jdbc.jdbc_roundtrip,
     "word_tokenize": words.word_tokenize,
