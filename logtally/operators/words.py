@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +33,15 @@ def word_counts(words: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def _common_slot(length: str, slide: str) -> str:
+    """The longest stretch of time that both spans, such as ``15 seconds``, are multiples of."""
+    spans = []
+    for text in (length, slide):
+        number, unit = text.split()
+        spans.append(dt.timedelta(**{unit.rstrip("s") + "s": int(number)}) // dt.timedelta(milliseconds=1))
+    return f"{math.gcd(*spans)} milliseconds"
+
+
 def window_counts(
     records: DataFrame,
     length: str = "15 seconds",
@@ -41,12 +53,18 @@ def window_counts(
 
     Windows start at every multiple of ``slide`` since the epoch (UTC); a row
     counts in every window holding its time.  ``slide=None`` gives tumbling
-    windows.  Nothing is dropped as late.
+    windows.  Nothing is dropped as late.  Words of sliding windows are counted per
+    slot of time first, and each slot's counts then go to the windows that hold it.
     """
     text = decode_utf8("value") if "value" in records.columns else F.col("text")
-    win = F.window(time_col, length) if slide is None else F.window(time_col, length, slide)
-    words = records.select(win.alias("w"), F.explode(tokens(text, delimiter)).alias("word"))
-    return words.groupBy("w", "word").agg(F.count(F.lit(1)).alias("count")).select(
+    slot = F.window(time_col, length if slide is None else _common_slot(length, slide))
+    words = records.select(slot.alias("w"), F.explode(tokens(text, delimiter)).alias("word"))
+    counts = words.groupBy("w", "word").agg(F.count(F.lit(1)).alias("count"))
+    if slide is not None:
+        slots = counts.select(F.col("w.start").alias("at"), "word", "count")
+        placed = slots.select(F.window("at", length, slide).alias("w"), "word", "count")
+        counts = placed.groupBy("w", "word").agg(F.sum("count").alias("count"))
+    return counts.select(
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),
         "word",

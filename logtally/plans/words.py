@@ -62,8 +62,9 @@ def window_sliding(
 
 def window_preview(spark: SparkSession, tables_dir: str, console: bool = True) -> DataFrame:
     """The first ten sliding-window rows by window start and word, also
-    printed to the console (a top-10, so printing costs one small job)."""
+    printed to the console (a top-10, so the rows are kept rather than computed again)."""
     rows = wd.preview(window_sliding(spark, tables_dir))
     if console:
+        rows = rows.persist()  # ten rows, computed once
         rows.show(10, truncate=False)
     return rows
