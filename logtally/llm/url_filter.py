@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logtally.llm.common import stored
+
 # Suffixes of two labels under which names are registered.
 TWO_LABEL_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "co.nz", "com.br", "com.mx", "co.in", "co.za")
 
@@ -21,6 +23,14 @@ Rule = tuple[str, str, str]
 
 LEVELS = ("suffix", "domain", "host")
 
+# Words of pages that nobody wants in a corpus: pornography, gambling, pills and spam.
+UNWANTED_WORDS = (
+    "porno?|pornos|pornography|xxx|nudes?|milfs?|hentai|escorts?|camgirls?|webcamsex|casinos?|poker|jackpots?|roulette|bets|betting|gambling|"
+    "sportsbook|viagra|cialis|levitra|tramadol|pills|payday|spam"
+)
+# Words that say so in an address, but not in running text.
+UNWANTED_IN_URL = rf"(?<![a-z])(?:{UNWANTED_WORDS}|adult|sex|sexy|ads|adserver|slots|warez)(?![a-z])"
+
 
 def host_of(url: Column) -> Column:
     """The host with A-Z in lower case; empty if the URL is null or has no ``://``."""
@@ -53,19 +63,30 @@ def domain_levels(host: Column) -> dict[str, Column]:
     }
 
 
-def page_outcomes(pages: DataFrame, url_col: str = "url", html_col: str = "html", most_signs: float = 0.004) -> DataFrame:
-    """``host`` and ``bad`` of every page: bad pages are littered with runs of signs, more
-    than ``most_signs`` of them per visible character.  A null or empty page has no outcome."""
+def page_outcomes(
+    pages: DataFrame, url_col: str = "url", html_col: str = "html", most_signs: float = 0.004, most_words: float = 0.004
+) -> DataFrame:
+    """``host`` and ``bad`` of every page.
+
+    A page is bad if host or path hold an unwanted word, if its visible text has more than
+    ``most_signs`` runs of signs per character, or if it has more than ``most_words``
+    unwanted words per character and at least three.  A null or empty page whose URL says
+    nothing has no outcome."""
+    url = F.col(url_col)
+    named = F.concat(host_of(url), F.lower(path_of(url))).rlike(UNWANTED_IN_URL)
     seen = F.regexp_replace(html_col, r"(?is)<(script|style)\b.*?</\1>|<[^>]*>", " ")
     signs = F.regexp_count(seen, F.lit(r"[#$%&*|~^]{3,}|\x20\|\x20"))
-    return pages.select(host_of(F.col(url_col)).alias("host"), F.when(F.length(html_col) > 0, signs > most_signs * F.length(seen)).alias("bad"))
+    words = F.regexp_count(F.lower(seen), F.lit(rf"\b(?:{UNWANTED_WORDS})\b"))
+    littered = (signs > most_signs * F.length(seen)) | ((words >= 3) & (words > most_words * F.length(seen)))
+    return pages.select(host_of(url).alias("host"), F.when(named, True).when(F.length(html_col) > 0, littered).alias("bad"))
 
 
 def host_reputation(outcomes: DataFrame, z: float = 1.64) -> DataFrame:
     """Posterior share of bad pages of every host, from rows of ``host`` and ``bad``.
 
-    Returns ``host``, ``pages``, ``bad_share`` and ``least_share``, which the true share
-    exceeds with the confidence that ``z`` standard deviations give.  Rows whose outcome
+    Returns ``host``, ``pages``, ``bad_share``, ``least_share``, which the true share
+    exceeds with the confidence that ``z`` standard deviations give, and ``overall_share``,
+    that of all pages.  Rows whose outcome
     is null count as unlabelled; a null host counts as empty.  How strongly a level draws
     on the one above follows from how far its shares spread (method of moments).
     """
@@ -74,7 +95,8 @@ def host_reputation(outcomes: DataFrame, z: float = 1.64) -> DataFrame:
         F.count("bad").alias("pages"), F.coalesce(F.sum(F.col("bad").cast("long")), F.lit(0)).alias("bad")
     )
     levels = domain_levels(F.col("host"))
-    hosts = hosts.withColumns({"suffix": levels["suffix"], "domain": levels["domain"]})
+    # every level reads these counts again, but the pages are judged once
+    hosts = stored(hosts.withColumns({"suffix": levels["suffix"], "domain": levels["domain"]}), "host-outcomes")
     total = hosts.agg(F.sum("pages").alias("pages"), F.sum("bad").alias("bad")).first()
     overall = ((total["bad"] or 0) + 0.5) / ((total["pages"] or 0) + 1.0)
 
@@ -97,7 +119,8 @@ def host_reputation(outcomes: DataFrame, z: float = 1.64) -> DataFrame:
         counts = counts.withColumn("share", bad / (good + bad)).withColumn("weight", good + bad)
         above = counts.select(*keys, F.col("share").alias("prior"))
     deviation = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("weight") + 1))
-    return counts.select("host", "pages", F.col("share").alias("bad_share"), F.greatest(F.lit(0.0), F.col("share") - z * deviation).alias("least_share"))
+    least = F.greatest(F.lit(0.0), F.col("share") - z * deviation)
+    return counts.select("host", "pages", F.col("share").alias("bad_share"), least.alias("least_share"), F.lit(overall).alias("overall_share"))
 
 
 def judge_urls(
@@ -106,20 +129,22 @@ def judge_urls(
     rules: Sequence[Rule] = (),
     id_col: str = "page_id",
     url_col: str = "url",
-    most_bad: float = 0.5,
+    most_odds: float = 2.0,
 ) -> DataFrame:
     """Allow or block every URL: the id, ``host``, ``path``, ``rule``, ``verdict``, ``bad_share``.
 
-    Without a fitting rule, a URL is blocked if its host's share of bad pages surely
-    exceeds ``most_bad``.  Hosts without reputation are allowed.  A null or malformed URL
+    Without a fitting rule, a URL is blocked if the odds of a bad page on its host surely
+    exceed ``most_odds`` times those of all pages: a large host that is only a little
+    worse than the average stays.  Hosts without reputation are allowed.  A null or malformed URL
     has an empty host and path, and is judged like any other host.  One row per input row;
     other columns of ``pages`` are ignored, whatever their names.
     """
     url = F.col(url_col)
     df = pages.select(F.col(id_col).alias("id"), host_of(url).alias("host"), path_of(url).alias("path"))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
-    known = reputation.select("host", "bad_share", "least_share")
-    judged = F.when(F.col("least_share") > most_bad, "block").otherwise("allow")
+    known = reputation.select("host", "bad_share", "least_share", "overall_share")
+    least, overall = F.col("least_share"), F.col("overall_share")
+    judged = F.when(least * (1 - overall) > most_odds * overall * (1 - least), "block").otherwise("allow")
     return df.join(known, "host", "left").select(
         F.col("id").alias(id_col), "host", "path", rule.alias("rule"), F.coalesce(verdict, judged).alias("verdict"), "bad_share"
     )

@@ -226,6 +226,16 @@ def test_url_verdicts(spark):
     assert (found[0].host, found[0].path, found[5].host, found[7].path) == ("a.example.com", "/en/x", "", "/b")
 
 
+def test_hosts_of_unwanted_pages_are_blocked(spark):
+    # invented hosts and pages
+    text, spam = prose(15, 200), "Casino bets, cheap pills, poker! " * 5
+    rows = [("http://casino-one.test/a", text)] * 12 + [("http://plain.test/b", spam)] * 12 + [("http://xxx.test/", None)] * 12
+    rows += [(f"http://site{i % 20}.test/essex/adulthood", text) for i in range(400)] + [("http://large.test/", text)] * 900 + [("http://large.test/", spam)] * 130
+    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id int, url string, html string")
+    verdicts = url_filter.judge_urls(pages, url_filter.host_reputation(url_filter.page_outcomes(pages)))
+    assert {r.host for r in verdicts.where("verdict = 'block'").collect()} == {"casino-one.test", "plain.test", "xxx.test"}
+
+
 def test_pipeline_keeps_one_clean_copy(spark, data_root):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     folder = str(data_root / "sf0.01")
