@@ -49,11 +49,23 @@ class Block:
     side: bool
 
 
+@dataclass(slots=True)
+class _Element:
+    tag: str
+    around: _Element | None
+    main: bool  # it or an element around it is an article or the like
+    side: bool  # it is boilerplate by its own tag or name
+    in_side: bool = False
+    in_first: bool = False  # inside the first article
+
+
 class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, bool]] = []  # block elements: tag, inside main, inside side
+        self.open: list[_Element] = []  # block elements
+        self.elements: list[_Element] = []  # all of them, outer ones first
+        self.holders: list[_Element | None] = []  # the innermost element around each block
         self.lowest = self.linked = 0
         self.in_link = False
         self.unseen: str | None = None
@@ -62,8 +74,10 @@ class _Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            tag, main, side = self.open[-1] if self.open else ("", False, False)
-            self.blocks.append(Block(text, self.linked, tag, len(self.open), self.lowest, main, side))
+            holder = self.open[-1] if self.open else None
+            tag, main = (holder.tag, holder.main) if holder else ("", False)
+            self.blocks.append(Block(text, self.linked, tag, len(self.open), self.lowest, main, False))
+            self.holders.append(holder)
             self.lowest = len(self.open)
         self.parts, self.linked = [], 0
 
@@ -84,12 +98,16 @@ class _Blocks(HTMLParser):
             self.in_link = self.in_link or tag == "a"
         else:
             self.end_block()
-            while self.open and self.open[-1][0] in {"p"} | IMPLIED_END.get(tag, set()):
+            while self.open and self.open[-1].tag in {"p"} | IMPLIED_END.get(tag, set()):
                 self._leave(len(self.open) - 1)
-            _, main, side = self.open[-1] if self.open else ("", False, False)
+            around = self.open[-1] if self.open else None
+            main = around is not None and around.main
             named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-            side = side or tag in SIDE or (tag == "header" and not main) or bool(SIDE_NAME.search(named))
-            self.open.append((tag, main or tag in MAIN, side))
+            # the names of a whole page or article tell what it has, not what it is; an article in another is a comment or the like
+            whole = tag in ("html", "body", "main") or (tag == "article" and not any(e.tag == "article" for e in self.open))
+            side = tag in SIDE or (tag == "header" and not main) or (not whole and bool(SIDE_NAME.search(named)))
+            self.open.append(_Element(tag, around, main or tag in MAIN, side))
+            self.elements.append(self.open[-1])
 
     def handle_endtag(self, tag: str) -> None:
         if self.unseen:
@@ -99,7 +117,7 @@ class _Blocks(HTMLParser):
         else:
             self.end_block()
             self.in_link = False
-            at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
+            at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i].tag == tag), None)
             if at is not None:
                 self._leave(at)
 
@@ -109,12 +127,36 @@ class _Blocks(HTMLParser):
             self.linked += len(data) if self.in_link else 0
 
 
+    def _spread(self) -> None:
+        for e in self.elements:
+            e.in_side = e.side or (e.around is not None and e.around.in_side)
+
+    def mark_sides(self) -> None:
+        """Tell which blocks lie in boilerplate.  Elements around the first article are none,
+        unless more text lies outside all boilerplate: then it is a teaser beside that text."""
+        self._spread()
+        first = next((e for e in self.elements if e.tag in MAIN), None)
+        if first and first.in_side:
+            for e in self.elements:
+                e.in_first = e is first or (e.around is not None and e.around.in_first)
+            placed = list(zip(self.blocks, self.holders, strict=True))
+            inside = sum(len(b.text) for b, e in placed if e and e.in_first)
+            if inside > sum(len(b.text) for b, e in placed if not (e and e.in_side)):
+                around = first.around
+                while around:
+                    around.side, around = False, around.around
+                self._spread()
+        for block, holder in zip(self.blocks, self.holders, strict=True):
+            block.side = holder is not None and holder.in_side
+
+
 def page_blocks(html: str) -> list[Block]:
     """The visible text blocks of a page, in order."""
     parser = _Blocks()
     parser.feed(html)
     parser.close()
     parser.end_block()
+    parser.mark_sides()
     return parser.blocks
 
 

@@ -204,6 +204,22 @@ def test_page_text(spark):
     assert found[5] == found[6] == found[7] == ""
 
 
+def test_names_of_frames_do_not_hide_the_article():
+    text, side = "A long sentence of the article. " * 5, "<nav>Home</nav><div class=sidebar>Links</div>"
+    comment = "<div id=comments><article class=comment-body>Nice!</article></div>"
+
+    def content(html):
+        return [b.text for b in html_text.page_blocks(html) if not b.side]
+
+    for page in (
+        f"<body class=has-sidebar>{side}<article class='post comments-open'><p>{text}</article>{comment}",
+        f"<body><div class='wrap has-sidebar'><div id=social>{side}<main class=share><p>{text}</main></div>{comment}</div>",
+        f"<div>{text}</div><div class=related><article>Read this too</article></div>{side}",
+        f"<article><p>{text}<article class=comment>Nice!</article></article>{side}",
+    ):
+        assert content(page) == [text.strip()]
+
+
 def test_held_out_toxicity(spark, data_root):
     docs = spark.read.parquet(str(data_root / "sf0.1" / "documents.parquet"))
     labels = spark.read.parquet(str(data_root / "sf0.1" / "labels.parquet"))
