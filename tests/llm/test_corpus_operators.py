@@ -158,6 +158,20 @@ def test_personal_data(spark):
     assert found[3].spans == "" and found[2].n_ip > 0
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # invented account numbers with valid check digits
+    def iban(country, rest):
+        digits = "".join(str(int(c, 36)) for c in rest + country + "00")
+        code = f"{country}{98 - int(digits) % 97:02d}{rest}"
+        return " ".join(code[i : i + 4] for i in range(0, len(code), 4))
+
+    codes = [iban("AT", "1904300234573201"), iban("BE", "539007547034"), iban("ES", "21000418450200051332"), iban("NO", "86011117947")]
+    texts = [f"{code} {after}" for code in codes for after in ("BIC: ABCDEFGH", "12", codes[0], "")]
+    found = {r.doc_id: r.iban for r in pii.find_personal_data(table(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        assert [s.match for s in found[i]] == [codes[i // 4]] + [codes[0]] * (i % 4 == 2), text
+
+
 def test_secrets(spark):
     # invented keys
     hexes = [hashlib.sha256(str(i).encode()).hexdigest() for i in range(60)]
