@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.llm.common import text_or_empty
-from logtally.llm.spans import tagged, with_matches, written
+from logtally.llm.spans import tagged, with_matches, with_nearby, written
 
 LOCAL_PART = "[A-Za-z0-9._%+-]"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
@@ -61,8 +61,13 @@ BASE_PATTERNS = {
 SCORED_PATTERNS = {
     "iban": (_iban_pattern(), 0.6, "iban|account|konto|cuenta|compte"),
     "national_id": (r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b", 0.3, "ssn|social security|tax id|passport"),
-    "local_phone": (r"(?<![0-9+.\x20-])\x20?\(?0[0-9]{1,4}\)?[\x20/-][0-9][0-9\x20-]{4,10}[0-9]\b", 0.2, "phone|tel|call|fax|mobile|telefon|téléphone|teléfono"),
+    "local_phone": (r"(?<![0-9+\x20-])(?<!\P{L}\.)\x20?\(?0[0-9]{1,4}\)?[\x20/-][0-9][0-9\x20-]{4,10}[0-9]\b", 0.2, "phone|tel|call|fax|mobile|telefon|téléphone|teléfono"),
 }
+# A number right after such a word is of another kind, whatever its neighbours are.
+OTHER_NUMBER = (
+    r"\b(?:order|invoice|ticket|case|item|article|part|serial|version|bestellung|auftrag|rechnung|artikel|pedido|factura|commande|facture)"
+    r"(?:\s+(?:no|nr|number|id))?[\s.:#(-]*$"
+)
 CONTEXT_CHARS = 40
 CONTEXT_SCORE = 0.4
 ACCEPTED_SCORE = 0.5
@@ -108,7 +113,9 @@ def _accepts(kind: str) -> Callable[[Column], Column]:
     _, score, words = SCORED_PATTERNS[kind]
 
     def scored(span: Column) -> Column:
-        near = F.lower(F.right(span["before"], F.lit(CONTEXT_CHARS))).rlike(rf"\b(?:{words})\b")
+        named = rf"\b(?:{words})\b"
+        own, left, right = F.lower(F.right(span["before"], F.lit(CONTEXT_CHARS))), F.lower(span["left"]), F.lower(span["right"])
+        near = own.rlike(named) | ((left.rlike(named) | right.rlike(named)) & ~left.rlike(OTHER_NUMBER))
         total = F.lit(score) + F.when(near, CONTEXT_SCORE).otherwise(0.0)
         return _confirmed(kind, span["match"]) & (total >= ACCEPTED_SCORE)
 
@@ -121,7 +128,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Returns the id and one array of spans per kind: ``email``, ``ip``, ``card``,
     ``phone``, ``iban``, ``national_id`` and ``local_phone``, each with ``start``, ``end``
     (code points, end exclusive), ``match`` and ``before``.  The last three appear where
-    form, checksum and the words just before them score high enough.
+    form, checksum and the words around them score high enough; they also have ``left``
+    and ``right``, the text around them.
 
     One row per input row; null or empty texts and texts without findings have empty
     arrays.  Other columns of ``docs`` are ignored, whatever their names.
@@ -133,7 +141,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         df = with_matches(df, kind, "__text", pattern, text.contains(needs) if needs else None)
         df = df.withColumn(kind, F.filter(kind, _accepts(kind)))
     for kind, (pattern, _, _) in SCORED_PATTERNS.items():
-        df = with_matches(df, kind, "__text", pattern)
+        df = with_nearby(with_matches(df, kind, "__text", pattern), kind, "__text", CONTEXT_CHARS)
         df = df.withColumn(kind, F.filter(kind, _accepts(kind)))
     return df.drop("__text").withColumnRenamed("__id", id_col)
 

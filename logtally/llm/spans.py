@@ -48,6 +48,27 @@ def with_matches(df: DataFrame, name: str, text: str, pattern: str, only_if: Col
     return df.withColumn(name, F.coalesce(spans, empty)).drop(found, gaps, sizes, ends)
 
 
+def with_nearby(df: DataFrame, name: str, text: str, chars: int) -> DataFrame:
+    """Add to the spans in ``name`` the text around them: ``left`` and ``right``, up to
+    ``chars`` characters each, other matches included.
+
+    The text is cut into pieces once, so that many matches in a long text stay cheap.
+    """
+    pieces = f"__{name}_pieces"
+    cut = F.regexp_extract_all(F.col(text), F.lit(f"(?s).{{1,{chars}}}"), F.lit(0))
+    df = df.withColumn(pieces, F.when(F.size(name) > 0, cut))
+
+    def part(first: str, last: str) -> str:
+        """Characters from ``first`` up to ``last``, which lie in two neighbouring pieces."""
+        piece = f"cast(floor(({first}) / {chars}) as int)"
+        both = f"concat(get(`{pieces}`, {piece}), coalesce(get(`{pieces}`, {piece} + 1), ''))"
+        return f"coalesce(substring({both}, ({first}) % {chars} + 1, ({last}) - ({first})), '')"
+
+    left, right = part(f"greatest(s.start - {chars}, 0)", "s.start"), part("s.end", f"s.end + {chars}")
+    fields = "s.start as start, s.end as end, s.match as match, s.before as before"
+    return df.withColumn(name, F.expr(f"transform(`{name}`, s -> struct({fields}, {left} as left, {right} as right))")).drop(pieces)
+
+
 def tagged(spans: str, kind: str, rank: int) -> Column:
     """Spans as structs that sort by start, then by the rank of their kind."""
     return F.transform(

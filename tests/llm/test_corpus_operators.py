@@ -172,6 +172,23 @@ def test_account_numbers_end_where_their_country_says(spark):
         assert [s.match for s in found[i]] == [codes[i // 4]] + [codes[0]] * (i % 4 == 2), text
 
 
+def test_context_reaches_past_other_numbers_and_to_both_sides(spark):
+    # invented numbers
+    texts = [
+        "SSN: 123-45-6789, 987-65-4321",
+        "Tel. 030/1234567, 030/7654321 or 040/7654321",
+        "é" * 77 + " 030/1234567 (mobile)",
+        "order 030/7654321, phone 030/1234567",
+        "030/1234567" + " " * 40 + "phone",
+        "123-45-6789",
+    ]
+    rows = {r.doc_id: r for r in pii.find_personal_data(table(spark, texts)).collect()}
+    assert [len(rows[i].national_id) + len(rows[i].local_phone) for i in range(6)] == [2, 3, 1, 1, 0, 0]
+    for i, text in enumerate(texts):
+        for s in [*rows[i].national_id, *rows[i].local_phone]:
+            assert (s.left, s.right) == (text[max(0, s.start - 40) : s.start], text[s.end : s.end + 40])
+
+
 def test_secrets(spark):
     # invented keys
     hexes = [hashlib.sha256(str(i).encode()).hexdigest() for i in range(60)]
