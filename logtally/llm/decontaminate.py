@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from logtally.llm.common import row_blocks, text_or_empty
 
-Q = 8
+Q = 8  # less for short texts whose edits leave no shared run of 8 characters
 MOST_EDITS = 0.1  # per character of the benchmark text
 BLOCK_CHARS = 1 << 20
 WINDOW = 1 << 18
@@ -35,11 +35,11 @@ def _codes(text: str) -> np.ndarray:
     return codes
 
 
-def _grams(codes: np.ndarray) -> np.ndarray:
+def _grams(codes: np.ndarray, q: int) -> np.ndarray:
     """A hash of the q-gram at every place."""
-    n = max(0, len(codes) - Q + 1)
+    n = max(0, len(codes) - q + 1)
     total = np.zeros(n, np.uint64)
-    for i in range(Q):
+    for i in range(q):
         total = total * np.uint64(0x9E3779B97F4A7C15) + codes[i : i + n]
     return total ^ (total >> np.uint64(29))
 
@@ -67,18 +67,31 @@ def aligned_edits(item: np.ndarray, text: np.ndarray, first: int, width: int) ->
     return int(cost[best]), first + best + len(item)
 
 
+def _budget(size: int, most_edits: float) -> int:
+    return min(int(size * most_edits), size - 1)
+
+
+def benchmarks(items: list[tuple[object, str]], most_edits: float = MOST_EDITS) -> list[Benchmark]:
+    """The texts by the longest q-gram, of ``Q`` characters at most, that their edits leave whole."""
+    groups: dict[int, list[tuple[object, str]]] = {}
+    for item in items:
+        size = len(item[1])
+        groups.setdefault(min(Q, size // (_budget(size, most_edits) + 1)), []).append(item)
+    return [Benchmark(group, most_edits, q) for q, group in groups.items()]
+
+
 class Benchmark:
     """The q-grams of a block of benchmark texts, ready for lookup."""
 
-    def __init__(self, items: list[tuple[object, str]], most_edits: float = MOST_EDITS):
+    def __init__(self, items: list[tuple[object, str]], most_edits: float, q: int):
+        self.q = q
         self.ids = [i for i, _ in items]
         self.codes = [_codes(t) for _, t in items]
         size = np.array([len(c) for c in self.codes])
         self.longest = int(size.max())
-        # the budget leaves at least one shared q-gram to look for
-        self.edits = np.minimum((size * most_edits).astype(np.int64), (size - Q) // Q)
-        self.least = size - Q + 1 - self.edits * Q
-        grams = [_grams(c) for c in self.codes]
+        self.edits = np.array([_budget(n, most_edits) for n in size.tolist()])
+        self.least = size - q + 1 - self.edits * q
+        grams = [_grams(c, q) for c in self.codes]
         self.item = np.repeat(np.arange(len(items)), [len(g) for g in grams])
         self.place = np.concatenate([np.arange(len(g)) for g in grams])
         every = np.concatenate(grams)
@@ -93,7 +106,7 @@ class Benchmark:
         codes = _codes(text)
         found: dict[int, tuple[int, int, int]] = {}
         reach = 2 * self.longest
-        for at in range(0, max(1, len(codes) - Q + 1), WINDOW):
+        for at in range(0, max(1, len(codes) - self.q + 1), WINDOW):
             window = codes[at : at + WINDOW + reach]
             for item, edits, end in self._search(window):
                 start = at + max(0, end - len(self.codes[item]))
@@ -102,7 +115,7 @@ class Benchmark:
             yield self.ids[item], edits, start, end
 
     def _search(self, codes: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        grams = _grams(codes)
+        grams = _grams(codes, self.q)
         hits = np.flatnonzero(self.seen[grams >> np.uint64(64 - FILTER_BITS)])
         at = np.minimum(np.searchsorted(self.grams, grams[hits]), len(self.grams) - 1)
         real = self.grams[at] == grams[hits]
@@ -175,12 +188,13 @@ def find_leaks(
 
     def against(block: list[tuple[object, str]]) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known = Benchmark(block, most_edits)
+            known = benchmarks(block, most_edits)
             for batch in row_blocks(batches, "text"):
                 rows = [
                     (i, *leak)
                     for i, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist(), strict=True)
-                    for leak in known.search(text)
+                    for part in known
+                    for leak in part.search(text)
                 ]
                 if rows:
                     names = ["id", "item", "edits", "start", "end"]

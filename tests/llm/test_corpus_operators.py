@@ -134,6 +134,19 @@ def test_leaks_with_edits(spark):
     assert decontaminate.find_leaks(table(spark, texts), items.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size, most_edits", [(10, 0.1), (15, 0.1), (20, 0.1), (23, 0.1), (31, 0.1), (81, 0.1), (60, 0.25)])
+def test_short_texts_keep_their_edits(size, most_edits):
+    item = prose(16, 40)[:size]
+    budget = int(size * most_edits)
+    for edits in (budget, budget + 1):
+        changed = list(item)
+        for i in range(edits):
+            changed[(2 * i + 1) * size // (2 * edits)] = "#"
+        text = "=" * 30 + "".join(changed) + "=" * 30
+        found = [leak[:2] for part in decontaminate.benchmarks([(1, item)], most_edits) for leak in part.search(text)]
+        assert found == ([(1, edits)] if edits == budget else [])
+
+
 def test_places_of_matches(spark):
     texts = ["x12é345", "", None, "7", "1 " * 500]
     found = {r.doc_id: r.m for r in with_matches(table(spark, texts), "m", "text", "[0-9]+").collect()}
