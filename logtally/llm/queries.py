@@ -7,11 +7,26 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.llm import bpe, decontaminate, exact_dedup, html_text, near_dedup, pii, secret_scan, substring_dedup, toxicity, url_filter
+from logtally.llm import (
+    bpe,
+    decontaminate,
+    exact_dedup,
+    html_text,
+    merkle,
+    near_dedup,
+    periodic_runs as runs,
+    pii,
+    secret_scan,
+    substring_dedup,
+    token_counts,
+    toxicity,
+    url_filter,
+)
 from logtally.llm.common import text_or_empty
 from logtally.sources.tables import read_table
 
 TOXIC_FROM = 0.7
+CONTEXT_TOKENS = 2048
 HOST_RULES = (
     ("allow", "com", "/"),
     ("block", "example.com", "/en/"),
@@ -95,3 +110,48 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "pages")
     reputation = url_filter.host_reputation(url_filter.page_outcomes(pages))
     return url_filter.judge_urls(pages, reputation, HOST_RULES)
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in every document: how many there are, the one with most periods,
+    and digests of all of them and of the text without the repeats."""
+    found = runs.find_runs(docs)
+    stronger = lambda best, r: F.when(best.isNull() | (r["length"] * best["period"] > best["length"] * r["period"]), r).otherwise(best)
+    none = F.lit(None).cast("struct<start: bigint, length: bigint, period: bigint>")
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", F.aggregate("runs", none, stronger)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def checked_manifest(docs: DataFrame) -> DataFrame:
+    """The Merkle manifest of documents, and whether the digests in ``found``, those of a copy
+    of the documents, lead to the same root as those in ``leaf``."""
+    rows = merkle.manifest(docs, "leaf", "lang", "doc_id", carry=("doc_id", "found"))
+    rows = rows.withColumn("folded", merkle.root_of(F.col("found"), F.col("proof")))
+    text = lambda c: F.lower(F.hex(c))
+    return rows.select(
+        "doc_id",
+        *[text(c).alias(c) for c in ("leaf", "subroot", "root")],
+        text(merkle.digest(merkle.siblings(F.col("proof")))).alias("proof_sha256"),
+        text("folded").alias("folded_root"),
+        (F.col("folded") == F.col("root")).alias("verified"),
+    )
+
+
+def token_totals(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """How many tokens every document has, and whether they exceed a model's context.
+
+    ``tokenizer`` is a file of the tokenizers library, by default the one for lower-case
+    words in the folder that TOKENIZER_DIR names.
+    """
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counts = token_counts.count_tokens(read_table(spark, tables_dir, "documents"), path)
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
