@@ -43,29 +43,35 @@ def row_blocks(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = 1
             yield batch.slice(start)
 
 
+def _maybe_among(ids: DataFrame, id_col: str = "id") -> Column:
+    """A test of the column ``id_col`` against a Bloom filter of 4 MB over ``ids``: true for each of
+    them, and for few other ids, or for more of them the more ids there are."""
+    places = lambda name: [F.pmod(F.xxhash64(name, F.lit(seed)), F.lit(FILTER_BITS)) for seed in (1, 2)]
+    marks = ids.select(F.explode(F.array(*places("id"))).alias("place")).groupBy((F.col("place") / 64).cast("int").alias("word"))
+    words = marks.agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits")).toArrow()
+    filter_ = np.zeros(FILTER_BITS // 64, np.int64)
+    filter_[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+
+    @F.pandas_udf("boolean")
+    def maybe(a: pd.Series, b: pd.Series) -> pd.Series:
+        first, second = (filter_[x.to_numpy() >> 6] >> (x.to_numpy() & 63) & 1 for x in (a, b))
+        return pd.Series((first & second).astype(bool))
+
+    return maybe(*places(id_col))
+
+
 def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows of ``rows`` whose ``id`` is among ``ids``, which holds each id once.
 
-    A Bloom filter of 4 MB drops most other rows before the join, so that wide rows are
-    shuffled only where they are wanted.  The more ids there are, the more other rows pass
-    it; the join then drops them.
+    A Bloom filter drops most other rows before the join, so that wide rows are shuffled
+    only where they are wanted.
     """
-    places = [F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(FILTER_BITS)) for seed in (1, 2)]
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked = np.zeros(FILTER_BITS, bool)
-        for batch in batches:
-            for column in batch.columns:
-                marked[column.to_numpy()] = True
-        yield pa.record_batch([pa.array([np.packbits(marked).tobytes()])], names=["bits"])
-
-    parts = ids.select(places[0].alias("a"), places[1].alias("b")).mapInArrow(mark, "bits binary")
-    empty = np.zeros(FILTER_BITS // 8, np.uint8)
-    bits = parts.rdd.map(lambda r: np.frombuffer(r["bits"], np.uint8)).treeAggregate(empty, np.bitwise_or, np.bitwise_or)
+    return rows.where(_maybe_among(ids)).join(ids, "id")
 
-    @F.pandas_udf("boolean")
-    def maybe(a: pd.Series, b: pd.Series) -> pd.Series:
-        first, second = ((bits[x.to_numpy() >> 3] >> (7 - (x.to_numpy() & 7)).astype(np.uint8)) & 1 for x in (a, b))
-        return pd.Series((first & second).astype(bool))
 
-    return rows.where(maybe(*places)).join(ids, "id")
+def rows_without_ids(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """Rows of ``rows`` whose ``id_col`` is not in the column ``id`` of ``ids``.  Only those that a
+    Bloom filter takes for one of them are shuffled to be sure.  Rows without an id stay."""
+    maybe = _maybe_among(ids, id_col)
+    unsure = rows.where(maybe).join(ids.select(F.col("id").alias(id_col)), id_col, "left_anti")
+    return rows.where(~maybe).unionByName(unsure.select(rows.columns))

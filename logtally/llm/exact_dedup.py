@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.llm.common import row_blocks, stored, text_or_empty
+from logtally.llm.common import row_blocks, rows_with_ids, stored, text_or_empty
 
 MODULUS = (1 << 61) - 1
 CHUNK = 1 << 13
@@ -83,7 +83,7 @@ def _differing_chunk(docs: DataFrame, shared: DataFrame, id_col: str, text_col:
     """Whether any two texts under one fingerprint differ.  Each chunk's least and
     greatest content meet in a partial aggregation, so copies cost no shuffle."""
     bare = F.regexp_replace(text_or_empty(text_col), r"[\x20\x09-\x0D]+", "").cast("binary")
-    texts = docs.select(F.col(id_col).alias("id"), bare.alias("bare")).join(shared, "id")
+    texts = rows_with_ids(docs.select(F.col(id_col).alias("id"), bare.alias("bare")), shared)
     chunk = texts.select(
         "hash", "n_bytes", "bare", F.explode(F.sequence(F.lit(0), F.length("bare").cast("int"), F.lit(COMPARED_CHUNK))).alias("at")
     ).select("hash", "n_bytes", "at", F.expr(f"substring(bare, at + 1, {COMPARED_CHUNK})").alias("chunk"))
@@ -113,6 +113,7 @@ def exact_duplicates(
             F.count("*").alias("group_size"), F.min(F.struct(-F.col("n_chars"), F.col("id"))).getField("id").alias("keep_id")
         )
         shared = marks.join(groups.where("group_size > 1"), ["hash", "n_bytes"]).select("id", "hash", "n_bytes").distinct()
+        shared = stored(shared, "shared-fingerprints")
         if not _differing_chunk(docs, shared, id_col, text_col):
             return marks.join(groups, ["hash", "n_bytes"]).select(
                 F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), *carry

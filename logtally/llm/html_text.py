@@ -262,7 +262,7 @@ def fit(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", max_p
     kinds of blocks, place alone decides.
     """
     chosen = pages.select(F.col(id_col).alias("id")).distinct().orderBy(F.xxhash64("id"), "id").limit(max_pages)
-    given = pages.select(F.col(id_col).alias("id"), text_or_empty(html_col).alias("html")).join(chosen, "id").select("html")
+    given = pages.select(F.col(id_col).alias("id"), text_or_empty(html_col).alias("html")).join(F.broadcast(chosen), "id").select("html")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_blocks(batches, "html"):

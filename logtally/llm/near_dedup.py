@@ -58,18 +58,21 @@ def word_frequencies(docs: DataFrame, text_col: str = "text") -> WordFrequencies
     given = docs.select(text_or_empty(text_col).alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, texts = np.zeros((SKETCH_ROWS, CELLS), np.int64), 0
+        counts = np.zeros((SKETCH_ROWS, CELLS), np.int64)
         for batch in row_blocks(batches, "text"):
             (words,), bounds = word_hashes(batch.column("text").to_pylist())
             once = [np.unique(words[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             for row, cells in zip(counts, _cells(np.concatenate(once)), strict=True):
                 row += np.bincount(cells, minlength=CELLS)
-            texts += batch.num_rows
-        yield pa.record_batch([pa.array([counts.tobytes()]), pa.array([texts])], names=["counts", "texts"])
-
-    partial = given.mapInArrow(count, "counts binary, texts bigint").rdd.map(lambda r: (np.frombuffer(r["counts"], np.int64), r["texts"]))
-    empty = (np.zeros(SKETCH_ROWS * CELLS, np.int64), 0)
-    counts, texts = partial.treeAggregate(empty, lambda a, b: (a[0] + b[0], a[1] + b[1]), lambda a, b: (a[0] + b[0], a[1] + b[1]))
+            yield pa.record_batch([pa.array([-1]), pa.array([batch.num_rows])], names=["cell", "n"])
+        used = np.flatnonzero(counts)
+        yield pa.record_batch([pa.array(used), pa.array(counts.ravel()[used])], names=["cell", "n"])
+
+    # -1 stands for the number of texts
+    cells = given.mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(SKETCH_ROWS * CELLS + 1, np.int64)
+    counts[cells.column("cell").to_numpy()] = cells.column("n").to_numpy()
+    counts, texts = counts[:-1], int(counts[-1])
     return WordFrequencies(counts.reshape(SKETCH_ROWS, CELLS), texts)
 
 

@@ -88,7 +88,7 @@ def labelled_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """Training strings from at most ``max_docs`` texts, those with the smallest hashed ids:
     values in the known forms of secrets as random, words of eight letters and more as ordinary."""
     chosen = docs.select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(max_docs)
-    found = _base(docs.join(chosen.distinct(), id_col), id_col, text_col)
+    found = _base(docs.join(F.broadcast(chosen.distinct()), id_col), id_col, text_col)
     secrets = F.concat(
         F.transform("assign", lambda s: F.regexp_extract(s["match"], ASSIGN, 2)),
         F.transform("access", lambda s: s["match"]),

@@ -112,23 +112,29 @@ class FactorizationMachine:
         return model
 
 
-def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", max_rows: int = 10_000) -> FactorizationMachine:
-    """Train on labelled texts: at most ``max_rows``, those with the smallest hashed ids.
-
-    Rows with a null label are left out; a null text is empty.  With no rows the model
+def fit(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", max_rows: int = 10_000
+) -> FactorizationMachine:
+    """Train on the texts that ``labels`` covers: at most ``max_rows``, those with the
+    smallest hashed ids.
+
+    The ids are picked before any text is read.  An id with several labels has the greatest
+    of them, and null labels are left out; a null text is empty.  With no rows the model
     gives every text one half.
     """
-    labelled = docs.where(F.col(label_col).isNotNull())
-    chosen = labelled.select(F.col(id_col).alias("id")).distinct().orderBy(F.xxhash64("id"), "id").limit(max_rows)
-    given = labelled.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
+    given = labels.where(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("label"))
+    order = [F.xxhash64("id"), "id"]
+    chosen = given.orderBy(*order).limit(max_rows)
+    texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text")).join(F.broadcast(chosen), "id")
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_blocks(batches, "text"):
             packed = [t.tobytes() for t in text_terms(batch.column("text").to_pylist())]
             yield pa.record_batch([pa.array(packed, pa.binary()), batch.column("label"), batch.column("id")], names=["terms", "label", "id"])
 
-    kind = given.schema["id"].dataType.simpleString()
-    rows = given.join(chosen, "id").select("text", "label", "id").mapInArrow(terms, f"terms binary, label int, id {kind}").toArrow()
+    kind = texts.schema["id"].dataType.simpleString()
+    rows = texts.select("text", "label", "id").mapInArrow(terms, f"terms binary, label int, id {kind}")
+    rows = rows.orderBy(*order, "terms").limit(max_rows).toArrow()  # ids may repeat
     rows = rows.sort_by([("id", "ascending"), ("terms", "ascending")])
     return FactorizationMachine.train(
         [np.frombuffer(x, np.int32) for x in rows.column("terms").to_pylist()], rows.column("label").to_numpy().astype(np.float32)

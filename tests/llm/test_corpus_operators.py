@@ -23,7 +23,7 @@ from logtally.llm import (
     toxicity,
     url_filter,
 )
-from logtally.llm.common import rows_with_ids
+from logtally.llm.common import rows_with_ids, rows_without_ids
 from logtally.llm.queries import HOST_RULES, rank_file
 from logtally.llm.spans import with_matches
 
@@ -105,6 +105,18 @@ def test_rows_with_ids(spark):
     for wanted in ([], [5], range(0, 6000, 7)):
         ids = spark.createDataFrame([(i,) for i in wanted], "id long")
         assert sorted(r.id for r in rows_with_ids(rows, ids).collect()) == [i for i in wanted if i < 3000]
+        left = rows_without_ids(rows, ids, "id")
+        assert sorted(r.id for r in left.collect()) == sorted(set(range(3000)) - set(wanted))
+        assert left.columns == rows.columns
+
+
+def test_samples_are_picked_before_texts_are_shuffled(spark, capsys):
+    docs = table(spark, [prose(i, 9) for i in range(40)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)] + [(1, None), (1, 0)], "doc_id bigint, toxic int")
+    assert toxicity.fit(docs, labels).terms.size and toxicity.fit(docs, labels.limit(0)).score(np.zeros(1, np.int32)) == 0.5
+    secret_scan.labelled_strings(docs).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
 def test_samples_agree_as_often_as_weights_overlap():
@@ -268,7 +280,7 @@ def test_held_out_toxicity(spark, data_root):
     docs = spark.read.parquet(str(data_root / "sf0.1" / "documents.parquet"))
     labels = spark.read.parquet(str(data_root / "sf0.1" / "labels.parquet"))
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
-    model = toxicity.fit(docs.join(labels.where(~held_out), "doc_id"))
+    model = toxicity.fit(docs, labels.where(~held_out))
     rows = docs.join(labels.where(held_out), "doc_id").select("toxic", toxicity.toxicity(F.col("text"), model).alias("score")).collect()
     ones, zeros = ([r.score for r in rows if r.toxic == x] for x in (1, 0))
     assert np.mean([a > b for a in ones for b in zeros]) > 0.95
