@@ -2,6 +2,8 @@
 
 Each stage takes the documents that the one before kept.  All but the last return the
 columns of the documents; the last returns token ids and the text that they stand for.
+Null texts count as empty.  Rows that repeat an id stay or go together, and rows without an
+id stay unless their own text is rejected.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -10,19 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.llm import bpe, decontaminate, exact_dedup, near_dedup, toxicity
-from logtally.llm.common import stored
+from logtally.llm.common import rows_without_ids, stored
 from logtally.llm.queries import TOXIC_FROM, rank_file
 from logtally.sources.tables import read_table
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    ids = stored(dropped.select(F.col("doc_id").alias("id")).distinct(), "dropped")
+    return rows_without_ids(docs, ids, "doc_id")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that a model trained on the labelled ones finds toxic."""
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit(docs, labels)
     return docs.where(toxicity.toxicity(F.col("text"), model) < TOXIC_FROM)
 
 
