@@ -46,16 +46,30 @@ def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
+def _packed_ids(coder: tiktoken.Encoding, text: str) -> bytes:
+    return b"".join(np.array(coder.encode_ordinary(piece), "<u4").tobytes() for piece in pieces(text))
+
+
+def _text_bytes(coder: tiktoken.Encoding, packed: bytes | None) -> bytes:
+    return coder.decode_bytes(np.frombuffer(packed or b"", "<u4").tolist())
+
+
 def _read(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
 
 
 def encode(
-    docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: str = "text", pattern: str = SPLIT_PATTERN
+    docs: DataFrame,
+    rank_path: str,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    pattern: str = SPLIT_PATTERN,
+    with_decoded: bool = False,
 ) -> DataFrame:
     """Encode every text; returns the id and ``token_ids``, the ids packed as
-    little-endian unsigned 32-bit integers.
+    little-endian unsigned 32-bit integers.  ``with_decoded`` adds what :func:`decode` would,
+    in the same pass.
 
     One row comes back per input row, repeated rows included.  A null or empty text
     has no ids.  Strings of special tokens are ordinary text.  Other columns of
@@ -67,13 +81,14 @@ def encode(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _encoding(rank_file, pattern)
         for batch in row_blocks(batches, "text"):
-            packed = [
-                b"".join(np.array(coder.encode_ordinary(piece), "<u4").tobytes() for piece in pieces(text))
-                for text in batch.column("text").to_pylist()
-            ]
-            yield pa.record_batch([batch.column("id"), pa.array(packed, pa.binary())], names=["id", "token_ids"])
-
-    schema = f"id {given.schema['id'].dataType.simpleString()}, token_ids binary"
+            found = {"id": batch.column("id")}
+            packed = [_packed_ids(coder, text) for text in batch.column("text").to_pylist()]
+            found["token_ids"] = pa.array(packed, pa.binary())
+            if with_decoded:
+                found["decoded"] = pa.array([_text_bytes(coder, ids) for ids in packed], pa.binary())
+            yield pa.record_batch(found)
+
+    schema = f"id {given.schema['id'].dataType.simpleString()}, token_ids binary" + ", decoded binary" * with_decoded
     return given.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
@@ -86,7 +101,7 @@ def decode(tokens: DataFrame, rank_path: str, pattern: str = SPLIT_PATTERN) -> D
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _encoding(rank_file, pattern)
         for batch in row_blocks(batches, "token_ids"):
-            texts = [coder.decode_bytes(np.frombuffer(ids or b"", "<u4").tolist()) for ids in batch.column("token_ids").to_pylist()]
+            texts = [_text_bytes(coder, ids) for ids in batch.column("token_ids").to_pylist()]
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, "decoded"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in tokens.schema.fields)

@@ -235,6 +235,8 @@ def test_pieces_encode_like_whole_texts(spark):
         assert [i for part in bpe.pieces(text, 40) for i in coder.encode_ordinary(part)] == coder.encode_ordinary(text)
     for row in bpe.decode(bpe.encode(table(spark, texts), rank_file()), rank_file()).collect():
         assert bytes(row.decoded) == (texts[row.doc_id] or "").encode()
+    both = bpe.encode(table(spark, texts), rank_file(), with_decoded=True)
+    assert sorted(both.collect()) == sorted(bpe.decode(bpe.encode(table(spark, texts), rank_file()), rank_file()).collect())
 
 
 def test_minimum_cut_matches_brute_force():
