@@ -17,6 +17,12 @@ from logtally.llm.queries import TOXIC_FROM, rank_file
 from logtally.sources.tables import read_table
 
 
+def _small_batches(spark: SparkSession) -> None:
+    """Let Python workers take a thousand documents at a time: ten thousand, Spark's
+    default, hold tens of megabytes in every buffer on the way."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     ids = stored(dropped.select(F.col("doc_id").alias("id")).distinct(), "dropped")
     return rows_without_ids(docs, ids, "doc_id")
@@ -24,6 +30,7 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that a model trained on the labelled ones finds toxic."""
+    _small_batches(spark)
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
     model = toxicity.fit(docs, labels)
     return docs.where(toxicity.toxicity(F.col("text"), model) < TOXIC_FROM)
@@ -31,22 +38,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of those that are equal but for white space."""
+    _small_batches(spark)
     return _without(docs, exact_dedup.exact_duplicates(docs).where("not kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of every class of near duplicates."""
+    _small_batches(spark)
     return _without(docs, near_dedup.near_duplicates(docs).where("not kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark text."""
+    _small_batches(spark)
     return _without(docs, decontaminate.find_leaks(docs, read_table(spark, tables_dir, "benchmark")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The token ids of every document, and the text that they decode to."""
-    tokens = bpe.decode(bpe.encode(docs, rank_file()), rank_file())
+    _small_batches(spark)
+    tokens = bpe.encode(docs, rank_file(), with_decoded=True)
     return tokens.select(
         "doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids", F.col("decoded").cast("string").alias("text")
     )
