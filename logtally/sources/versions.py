@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,15 +28,25 @@ def current_version(spark: SparkSession, root: str) -> int | None:
     return marked[-1] if marked else None
 
 
+def folder_columns(columns: list[str]) -> dict[str, Column]:
+    """Columns to partition files by in place of ``columns``, which then stay in the files.
+
+    A folder's name cannot tell empty text from null and has a limited length, so it holds
+    a marked beginning of the value only.
+    """
+    return {f"folder_{c}": F.concat(F.lit("v."), F.left(F.col(c).cast("string"), F.lit(40))) for c in columns}
+
+
 def write_version(df: DataFrame, root: str, partition_by: list[str] | None = None) -> int:
     """Write ``df`` as the next version of the table at ``root``; returns its number."""
     spark = df.sparkSession
     number = (current_version(spark, root) or 0) + 1
     # a large folder is split over several tasks, small ones share a task
-    rows = df.hint("rebalance", *[F.col(c) for c in partition_by]) if partition_by else df
+    folders = folder_columns(partition_by or [])
+    rows = df.withColumns(folders).hint("rebalance", *[F.col(c) for c in folders]) if folders else df
     writer = rows.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    if folders:
+        writer = writer.partitionBy(*folders)
     writer.parquet(os.path.join(root, f"version={number}"))
     spark.createDataFrame([(number,)], "version long").coalesce(1).write.mode("overwrite").parquet(
         os.path.join(root, MARKERS, str(number))
