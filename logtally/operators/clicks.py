@@ -80,3 +80,22 @@ def date_check(clicks: DataFrame, keep: list[str] | None = None) -> DataFrame:
 def to_messages(clicks: DataFrame) -> DataFrame:
     """Clicks as keyless Kafka messages (``value`` string), ready for a Kafka sink."""
     return clicks.select(F.lit(None).cast("string").alias("key"), encode_click(*[F.col(c) for c in CLICK_COLUMNS]).alias("value"))
+
+
+def daily_actions(clicks: DataFrame) -> DataFrame:
+    """Clicks per UTC day of their timestamp, channel, user and action; actions other than
+    ``View`` and ``Register`` are counted together under null."""
+    action = F.when(F.col("action").isin("View", "Register"), F.col("action"))
+    keyed = clicks.select(utc_date_of_millis(F.col("ts_ms")).alias("click_date"), "channel", "user_id", action.alias("action"))
+    return keyed.groupBy("click_date", "channel", "user_id", "action").agg(F.count("*").alias("count"))
+
+
+def daily_visitors(actions: DataFrame) -> DataFrame:
+    """Views, registrations and different users per day and channel, from the counts of
+    :func:`daily_actions` added up over any number of batches.  Clicks without a user
+    count, but are no visitor."""
+    made = lambda action: F.coalesce(F.sum(F.when(F.col("action") == action, F.col("count"))), F.lit(0)).cast("bigint")
+    users = actions.groupBy("click_date", "channel", "user_id").agg(made("View").alias("views"), made("Register").alias("registrations"))
+    return users.groupBy("click_date", "channel").agg(
+        F.sum("views").alias("views"), F.sum("registrations").alias("registrations"), F.count("user_id").alias("visitors")
+    )

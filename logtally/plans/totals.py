@@ -70,6 +70,14 @@ def totals_backfill(
     return _next_version(tt.merge(before, recounted, TOTALS_KEY, MEASURE), store_dir)
 
 
+def totals_audit(spark: SparkSession, tables_dir: str, store_dir: str | None = None, since: str = "20260302") -> DataFrame:
+    """Stored totals against a recount of the raw logs, per family and day from ``since`` on,
+    to find the days that need :func:`totals_backfill`.  Correct days are reported too."""
+    recent = F.col("atdate") >= since
+    stored, counted = _stored(spark, tables_dir, store_dir).where(recent), log_counts_all(spark, tables_dir).where(recent)
+    return tt.audit(stored, counted, TOTALS_KEY, MEASURE, ["family", "atdate"])
+
+
 def group_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Java, PHP and nginx errors, requests and failed requests of each owning group
     and day, over the stored totals and the whole log table."""

@@ -50,6 +50,7 @@ QUERIES = {
     "totals_merge": totals.totals_merge,
     "totals_changes": totals.totals_changes,
     "totals_compacted": totals.totals_compacted,
+    "totals_audit": totals.totals_audit,
     "totals_duplicate_keys": totals.totals_duplicate_keys,
     "jdbc_roundtrip": jdbc.jdbc_roundtrip,
     "word_tokenize": words.word_tokenize,
@@ -69,6 +70,7 @@ QUERIES = {
     "log_rollup_rejects_stream": streams.log_rollup_rejects_stream,
     "word_count_running_stream": streams.word_count_running_stream,
     "click_window_stream": streams.click_window_stream,
+    "click_visitors_stream": streams.click_visitors_stream,
 }
 
 TABLES = [
