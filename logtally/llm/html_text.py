@@ -26,6 +26,7 @@ from logtally.llm.common import row_blocks, text_or_empty
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNSEEN = frozenset("script style title noscript template textarea select button svg math iframe object".split())
+PHRASES = frozenset(("button", "select"))  # cannot hold a part of the page
 MAIN = frozenset(("article", "main"))
 SIDE = frozenset(("nav", "footer", "aside", "form", "menu", "dialog"))
 # Elements that a new element of the given kind ends where their end tag was left out.
@@ -35,6 +36,7 @@ SIDE_NAME = re.compile(
     r"promo\w*|related|replies|reply|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
+ADVERT = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|promo\w*|sponsor\w*)(?:$|[\s_-])", re.I)
 SMOOTHNESS = 0.5
 
 
@@ -68,7 +70,7 @@ class _Blocks(HTMLParser):
         self.holders: list[_Element | None] = []  # the innermost element around each block
         self.lowest = self.linked = 0
         self.in_link = False
-        self.unseen: str | None = None
+        self.unseen: list[str] = []  # an element that is not shown, and those open inside it
         self.parts: list[str] = []
 
     def end_block(self) -> None:
@@ -86,10 +88,13 @@ class _Blocks(HTMLParser):
         self.lowest = min(self.lowest, depth)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        if self.unseen and self.unseen[0] in PHRASES and (tag in MAIN or tag in SIDE or tag in PHRASES):
+            self.unseen = []  # its end tag was left out
         if self.unseen:
-            return
-        if tag in UNSEEN:
-            self.unseen = tag
+            self.unseen += [tag] * (tag not in VOID)
+        elif tag in UNSEEN or (tag in INLINE and tag not in VOID and ADVERT.search(named)):
+            self.unseen = [tag]
         elif tag in INLINE or tag in VOID:
             if tag == "hr":
                 self.end_block()
@@ -102,7 +107,6 @@ class _Blocks(HTMLParser):
                 self._leave(len(self.open) - 1)
             around = self.open[-1] if self.open else None
             main = around is not None and around.main
-            named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
             # the names of a whole page or article tell what it has, not what it is; an article in another is a comment or the like
             whole = tag in ("html", "body", "main") or (tag == "article" and not any(e.tag == "article" for e in self.open))
             side = tag in SIDE or (tag == "header" and not main) or (not whole and bool(SIDE_NAME.search(named)))
@@ -110,9 +114,14 @@ class _Blocks(HTMLParser):
             self.elements.append(self.open[-1])
 
     def handle_endtag(self, tag: str) -> None:
-        if self.unseen:
-            self.unseen = None if tag == self.unseen else self.unseen
-        elif tag in INLINE or tag in VOID:
+        if tag in self.unseen:
+            while self.unseen.pop() != tag:
+                pass
+            return
+        if self.unseen and not any(e.tag == tag for e in self.open):
+            return
+        self.unseen = []  # it ends with the element around it
+        if tag in INLINE or tag in VOID:
             self.in_link = self.in_link and tag != "a"
         else:
             self.end_block()
@@ -126,7 +135,6 @@ class _Blocks(HTMLParser):
             self.parts.append(data)
             self.linked += len(data) if self.in_link else 0
 
-
     def _spread(self) -> None:
         for e in self.elements:
             e.in_side = e.side or (e.around is not None and e.around.in_side)

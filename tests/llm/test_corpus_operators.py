@@ -278,6 +278,22 @@ def test_names_of_frames_do_not_hide_the_article():
         assert content(page) == [text.strip()]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article><div><button>Menu</div><p>Text</p></article>",
+        "<body><button>Menu<article><p>Text</article>",
+        "<article><div><button><div>Menu</div> more</button></div><p>Text</article>",
+        "<article><p>Te<svg><g/><path d=x /><svg><text>a</text></svg><text>b</text></svg>xt</article>",
+        "<article><p>Text <span class=ad>Buy <span>this</span> now</span></article>",
+        "<article><p><span class='x sponsored'>Buy</p><p>Text</p></article>",
+        "<article><p>Text<select><option>a<option>b</select></article>",
+    ],
+)
+def test_untidy_pages_keep_their_text_and_nothing_else(page):
+    assert [b.text for b in html_text.page_blocks(page) if not b.side] == ["Text"]
+
+
 def test_held_out_toxicity(spark, data_root):
     docs = spark.read.parquet(str(data_root / "sf0.1" / "documents.parquet"))
     labels = spark.read.parquet(str(data_root / "sf0.1" / "labels.parquet"))
