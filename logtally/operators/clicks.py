@@ -3,7 +3,7 @@ the stale-date check."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions import decode_utf8, utc_date_of_millis
@@ -99,3 +99,54 @@ def daily_visitors(actions: DataFrame) -> DataFrame:
     return users.groupBy("click_date", "channel").agg(
         F.sum("views").alias("views"), F.sum("registrations").alias("registrations"), F.count("user_id").alias("visitors")
     )
+
+
+def visit_parts(clicks: DataFrame, gap_ms: int) -> DataFrame:
+    """Clicks with a user, reduced to one row per stretch of the user's clicks without a
+    pause over ``gap_ms``, and page.
+
+    Stretches end with the hour, so that no task sorts all clicks of a busy user.  Clicks
+    that come later can join stretches, never split them: parts of any number of batches
+    give the same visits.
+    """
+    order = [F.col(c) for c in ("ts_ms", "topic", "partition", "offset")]
+    in_hour = Window.partitionBy("user_id", F.floor(F.col("ts_ms") / 3_600_000)).orderBy(*order)
+    before = F.lag("ts_ms").over(in_hour)
+    starts = F.when(before.isNull() | (F.col("ts_ms") - before > gap_ms), F.col("ts_ms"))
+    stretches = clicks.where(F.col("user_id").isNotNull()).withColumn("_starts", starts).withColumn("part_start", F.last("_starts", True).over(in_hour))
+    return stretches.groupBy("user_id", "part_start", "page_id").agg(
+        F.max("ts_ms").alias("last_ms"),
+        F.count(F.lit(1)).alias("clicks"),
+        F.count_if(F.col("action") == "Register").alias("registrations"),
+        F.min(F.struct(*order, "channel")).alias("entry"),
+    )
+
+
+def visits(parts: DataFrame, gap_ms: int) -> DataFrame:
+    """Each user's visits, from the rows of :func:`visit_parts` with the same gap: clicks that
+    follow each other without a longer pause."""
+    of_user = Window.partitionBy("user_id").orderBy("part_start")
+    until = F.max("last_ms").over(of_user.rangeBetween(Window.unboundedPreceding, -1))
+    starts = F.when(until.isNull() | (F.col("part_start") - until > gap_ms), F.col("part_start"))
+    so_far = of_user.rangeBetween(Window.unboundedPreceding, 0)
+    whole = parts.withColumn("_starts", starts).withColumn("visit_start", F.max("_starts").over(so_far))
+    pages = whole.groupBy("user_id", "visit_start", "page_id").agg(
+        F.max("last_ms").alias("last_ms"), F.sum("clicks").alias("clicks"), F.sum("registrations").alias("registrations"), F.min("entry").alias("entry")
+    )
+    found = pages.groupBy("user_id", "visit_start").agg(
+        F.max("last_ms").alias("last_ms"),
+        F.sum("clicks").alias("clicks"),
+        F.count(F.lit(1)).alias("pages"),
+        F.min(F.struct("entry", "page_id")).alias("first"),
+        F.sum("registrations").alias("registrations"),
+    )
+    return found.select(
+        "user_id",
+        F.timestamp_millis("visit_start").alias("visit_start"),
+        F.timestamp_millis("last_ms").alias("visit_end"),
+        "clicks",
+        "pages",
+        F.col("first.page_id").alias("entry_page"),
+        F.col("first.entry.channel").alias("entry_channel"),
+        "registrations",
+    )

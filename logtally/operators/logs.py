@@ -92,7 +92,7 @@ def _scalar_columns(fam: LogFamily) -> list[Column]:
     return cols
 
 
-def _parsed_struct(fam: LogFamily) -> Column:
+def _parsed_struct(fam: LogFamily, with_fields: bool) -> Column:
     """Step 3: parsed fields of one family from the step 2 columns."""
     enough = F.col(_col(fam, "ok"))
     app = F.when(enough, F.col(_col(fam, "app")))
@@ -116,6 +116,7 @@ def _parsed_struct(fam: LogFamily) -> Column:
         detail.alias("detail"),
         atdate.alias("atdate"),
         reason.alias("reject_reason"),
+        *([F.col(_col(fam, "parts")).alias("fields")] if with_fields else []),
     )
 
 
@@ -132,15 +133,24 @@ def _unrouted_struct() -> Column:
     return F.struct(*nothing, F.lit(UNROUTED).alias("reject_reason"))
 
 
-def _parse(records: DataFrame, families: tuple[LogFamily, ...], keep: list[str], unrouted: bool = False) -> DataFrame:
+def _parse(
+    records: DataFrame, families: tuple[LogFamily, ...], keep: list[str], unrouted: bool = False, with_fields: bool = False
+) -> DataFrame:
     line = F.col("line")
     split = with_line(records).select(*keep, *[c for f in families for c in _field_columns(f, line)])
-    fields = split.select(*keep, *[c for f in families for c in _scalar_columns(f)])
-    tagged = [F.when(F.col(_col(f, "routed")), _parsed_struct(f)) for f in families]
+    whole = [_col(f, "parts") for f in families] if with_fields else []
+    fields = split.select(*keep, *whole, *[c for f in families for c in _scalar_columns(f)])
+    tagged = [F.when(F.col(_col(f, "routed")), _parsed_struct(f, with_fields)) for f in families]
     if unrouted:
         tagged.append(F.when(~reduce(or_, [F.col(_col(f, "routed")) for f in families]), _unrouted_struct()))
     exploded = fields.select(*keep, F.explode(F.array(*tagged)).alias("_r")).where(F.col("_r").isNotNull())
-    return exploded.select(*keep, *[F.col(f"_r.{c}").alias(c) for c in ["family"] + PARSED_FIELDS])
+    found = ["family", *PARSED_FIELDS, *(["fields"] if with_fields else [])]
+    return exploded.select(*keep, *[F.col(f"_r.{c}").alias(c) for c in found])
+
+
+def parse_valid(records: DataFrame, keep: list[str], families: tuple[LogFamily, ...] = FAMILIES) -> DataFrame:
+    """The rows of :func:`parse_all` without a reject reason, and all ``fields`` of the line."""
+    return _parse(records, families, keep, with_fields=True).where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
 def parse_family(records: DataFrame, fam: LogFamily, keep: list[str] | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions import field, raw_split, trim_control, utc_date
@@ -133,6 +133,11 @@ def reject_counts(
     return rows.groupBy(utc_date(F.col("timestamp")).alias("arrival_day"), *keys).agg(F.count(F.lit(1)).alias("count"))
 
 
+def message_kind(message: Column) -> Column:
+    """The kind of error that a message reports: its text up to the first colon or line feed."""
+    return F.substring_index(F.substring_index(message, "\n", 1), ":", 1)
+
+
 def error_signatures(records: DataFrame, families: tuple[LogFamily, ...]) -> DataFrame:
     """Valid error lines per app and kind of error, with first and last sighting.
 
@@ -143,7 +148,7 @@ def error_signatures(records: DataFrame, families: tuple[LogFamily, ...]) -> Dat
     for fam in families:
         lines = parse_family(records, fam, keep=[*RECORD_KEY, "timestamp", "line"]).where(F.col("reject_reason").isNull())
         message = field(raw_split(F.col("line"), fam.marker), MESSAGE_FIELD)
-        kind = F.substring_index(F.substring_index(message, "\n", 1), ":", 1)
+        kind = message_kind(message)
         found.append(
             lines.select(
                 *RECORD_KEY, "timestamp", F.lit(fam.name).alias("family"), F.col("app").alias("app_name"), kind.alias("signature")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions import decode_utf8
+from logtally.operators import events, rollup
 from logtally.operators import lookup as lk
-from logtally.operators import rollup
 from logtally.operators.logs import (
     JAVA_ERROR,
     NGINX_ACCESS,
@@ -146,6 +146,18 @@ def error_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollup.error_signatures(_records(spark, tables_dir), (JAVA_ERROR, PHP_ERROR))
 
 
+def server_outages(spark: SparkSession, tables_dir: str, min_failed: int = 2) -> DataFrame:
+    """When each server was down: unbroken runs of failed requests, with their start, end
+    and recovery."""
+    return events.server_outages(_records(spark, tables_dir), min_failed)
+
+
+def failure_causes(spark: SparkSession, tables_dir: str, within_seconds: int = 300) -> DataFrame:
+    """Which kinds of Java and PHP errors precede failed requests of the same app, to find
+    the errors that users feel."""
+    return events.failure_causes(_records(spark, tables_dir), within_seconds)
+
+
 def app_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One mapping per app key from the owner lookup file, the last line winning."""
     return _lookup(spark, tables_dir)

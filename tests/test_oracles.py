@@ -42,6 +42,8 @@ QUERIES = {
     "nginx_error_rate_daily": logs.nginx_error_rate_daily,
     "top_error_apps_daily": logs.top_error_apps_daily,
     "app_error_trend_daily": logs.app_error_trend_daily,
+    "server_outages": logs.server_outages,
+    "failure_causes": logs.failure_causes,
     "offsets_next": offsets.offsets_next,
     "offsets_resume": offsets.offsets_resume,
     "offsets_commit": offsets.offsets_commit,
@@ -71,6 +73,8 @@ QUERIES = {
     "word_count_running_stream": streams.word_count_running_stream,
     "click_window_stream": streams.click_window_stream,
     "click_visitors_stream": streams.click_visitors_stream,
+    "click_visits_stream": streams.click_visits_stream,
+    "log_events_stream": streams.log_events_stream,
 }
 
 TABLES = [
