@@ -19,6 +19,10 @@ NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 TRAIN_PERCENT = 70
 SPLIT_SEED = "42"
 
+FOLDS = 5
+STRENGTHS = [0.0001, 0.001, 0.01, 0.1, 1.0]
+FITS_AT_ONCE = 4
+
 
 def line_checks(lines: DataFrame) -> DataFrame:
     """Fields of each line and the first rule it breaks, width aside.
@@ -63,8 +67,8 @@ def _with_width_rule(checked: DataFrame, width: int | None) -> DataFrame:
     )
 
 
-def labelled_rows(lines: DataFrame) -> DataFrame:
-    """Valid lines as ``line_no, label, features``."""
+def labelled_rows(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Valid lines as ``line_no, label, features``, and ``line`` where ``keep`` names it."""
     checked = line_checks(lines)
     width = common_width(checked)
     valid = _with_width_rule(checked, width).where(F.col("reason").isNull())
@@ -72,6 +76,7 @@ def labelled_rows(lines: DataFrame) -> DataFrame:
         "line_no",
         F.get(F.col("fields"), 0).cast("double").alias("label"),
         F.slice("fields", 2, F.size("fields")).cast("array<double>").alias("features"),
+        *keep,
     )
 
 
@@ -92,30 +97,86 @@ def train_test_split(rows: DataFrame) -> DataFrame:
     return rows.select("line_no", split_part(F.col("line_no")).alias("part"))
 
 
-def fit_logistic(train: DataFrame, max_iter: int = 1000, tol: float = 1e-12):
-    """Binary logistic regression with no intercept and no regularization.
-
-    Minimizes the mean log-loss over ``train`` (``label``, ``features``) by
-    L-BFGS on the executors; iterations stop at ``tol`` or ``max_iter``.
-    """
+def _logistic(strength: float = 0.0, max_iter: int = 1000, tol: float = 1e-12):
+    """Binary logistic regression with no intercept: the mean log loss, plus half of
+    ``strength`` times the sum of squared weights."""
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.functions import array_to_vector
 
-    # L-BFGS passes over the data once per iteration: keep the vectors cached.
-    data = train.select(F.col("label"), array_to_vector("features").alias("features")).persist()
-    model = LogisticRegression(
+    return LogisticRegression(
         family="binomial",
         fitIntercept=False,
-        regParam=0.0,
+        regParam=strength,
         elasticNetParam=0.0,
-        standardization=True,
+        standardization=not strength,  # else weights would be penalized by their feature's spread
         maxIter=max_iter,
         tol=tol,
-    ).fit(data)
+    )
+
+
+def _vectors(train: DataFrame, *others: str) -> DataFrame:
+    from pyspark.ml.functions import array_to_vector
+
+    return train.select("label", array_to_vector("features").alias("features"), *others)
+
+
+def fit_logistic(train: DataFrame, max_iter: int = 1000, tol: float = 1e-12, strength: float = 0.0):
+    """Binary logistic regression with no intercept, by default without regularization.
+
+    Minimizes the mean log-loss over ``train`` (``label``, ``features``) by
+    L-BFGS on the executors; iterations stop at ``tol`` or ``max_iter``.
+    """
+    # L-BFGS passes over the data once per iteration: keep the vectors cached.
+    data = _vectors(train).persist()
+    model = _logistic(strength, max_iter, tol).fit(data)
     data.unpersist()
     return model
 
 
+def fold(line: Column, folds: int = FOLDS) -> Column:
+    """A line's fold for cross-validation; repeated lines share one."""
+    return md5_percent(line, folds).cast("int")
+
+
+def cross_validated_losses(train: DataFrame, strengths: list[float], folds: int = FOLDS) -> dict[float, float]:
+    """Mean log loss over all rows of ``train`` (``label, features, fold``) for each strength of
+    regularization, every row judged by a model fitted without its fold.
+
+    The fits run side by side over the same cached rows; one more pass scores all of them.
+    """
+    from multiprocessing.pool import ThreadPool
+
+    from pyspark import inheritable_thread_target
+
+    data = _vectors(train, "fold").persist()
+    try:
+
+        def weights(case: tuple[float, int]) -> list[float]:
+            strength, left_out = case
+            return _logistic(strength).fit(data.where(F.col("fold") != left_out)).coefficients.toArray().tolist()
+
+        cases = [(s, k) for s in strengths for k in range(folds)]
+        with ThreadPool(FITS_AT_ONCE) as pool:
+            fitted = dict(zip(cases, pool.map(inheritable_thread_target(train.sparkSession)(weights), cases), strict=True))
+    finally:
+        data.unpersist()
+    losses = []
+    for s in strengths:
+        by_fold = F.array(*[F.array(*[F.lit(w) for w in fitted[s, k]]) for k in range(folds)])
+        losses.append(F.avg(log_loss(F.col("label"), margin(F.col("features"), F.get(by_fold, F.col("fold"))))).alias(str(s)))
+    return dict(zip(strengths, train.agg(*losses).first(), strict=True))
+
+
+def margin(features: Column, weights: Column) -> Column:
+    """The weighted sum of a row's features."""
+    return F.aggregate(F.zip_with(features, weights, lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
+
+
+def log_loss(label: Column, margin: Column) -> Column:
+    """A row's loss, ``log(1 + exp(-s * margin))`` with ``s`` 1 or -1, without overflow."""
+    against = F.when(label == 1.0, -margin).otherwise(margin)
+    return F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
+
+
 def weights_frame(spark, model) -> DataFrame:
     """One row per feature position (1-based) with its weight."""
     coef = model.coefficients.toArray().tolist()
@@ -159,10 +220,8 @@ def evaluate(rows: DataFrame, weights: list[float]) -> DataFrame:
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
     w = F.array(*[F.lit(float(x)) for x in weights])
-    margin = F.aggregate(F.zip_with("features", w, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
-    scored = rows.select("part", "label", margin.alias("margin"))
-    against = F.when(F.col("label") == 1.0, -F.col("margin")).otherwise(F.col("margin"))
-    loss = F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
+    scored = rows.select("part", "label", margin(F.col("features"), w).alias("margin")).persist()
+    loss = log_loss(F.col("label"), F.col("margin"))
     hit = (F.col("margin") > 0).cast("double") == F.col("label")
     measures = scored.groupBy("part").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -175,4 +234,6 @@ def evaluate(rows: DataFrame, weights: list[float]) -> DataFrame:
         chosen = scored.where(F.col("part") == part)
         if len(chosen.select("label").distinct().take(2)) == 2:
             area = F.when(F.col("part") == part, F.lit(curve.evaluate(chosen))).otherwise(area)
-    return measures.select("part", "rows", "accuracy", area.alias("auc"), "log_loss")
+    found = measures.select("part", "rows", "accuracy", area.alias("auc"), "log_loss").collect()
+    scored.unpersist()
+    return rows.sparkSession.createDataFrame(found, "part string, rows bigint, accuracy double, auc double, log_loss double")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from logtally.sources.tables import read_table, shared_work_dir
 from logtally.sources.versions import read_version, write_version
 
 LINES = "labelled_lines"
+TUNING = "strength double, log_loss double, chosen boolean"
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,3 +78,27 @@ def logreg_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = labelled_rows(spark, tables_dir).withColumn("part", tr.split_part(F.col("line_no")))
     model = tr.fit_logistic(training_rows(spark, tables_dir))
     return tr.evaluate(rows, model.coefficients.toArray().tolist())
+
+
+def logreg_tuning(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Mean log loss of five-fold cross-validation for each strength of regularization, and
+    which strength is chosen.
+
+    Only training rows are used.  The model fitted to all of them with the chosen strength is
+    saved as ``model`` in ``store_dir``, which must hold none yet, and lines that cannot be
+    used are set aside in ``rejects`` there.  Without training rows there is no result and no
+    model.
+    """
+    root = store_dir or shared_work_dir(spark, "logreg_tuning")
+    labelled_rows_rejects(spark, tables_dir, os.path.join(root, "rejects"))
+    rows = tr.labelled_rows(_lines(spark, tables_dir), keep=("line",)).where(tr.split_part(F.col("line_no")) == "train")
+    train = rows.select("label", "features", tr.fold(F.col("line")).alias("fold")).persist()
+    try:
+        if train.isEmpty():
+            return spark.createDataFrame([], TUNING)
+        losses = tr.cross_validated_losses(train, tr.STRENGTHS)
+        best = min(losses, key=losses.get)
+        tr.fit_logistic(train, strength=best).save(os.path.join(root, "model"))
+    finally:
+        train.unpersist()
+    return spark.createDataFrame([(s, loss, s == best) for s, loss in losses.items()], TUNING)

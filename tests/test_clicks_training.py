@@ -1,8 +1,14 @@
+import hashlib
+import os
+import random
+
+import numpy as np
+from fixture_data import lines_frame
 from pyspark.sql import functions as F
 
 from logtally.operators import clicks as ck
 from logtally.operators import training as tr
-from fixture_data import lines_frame
+from logtally.plans import training
 
 
 def test_click_parse_encode_round_trip(spark, make_records):
@@ -89,3 +95,40 @@ def test_logreg_summary_and_held_out_accuracy(spark, sf001):
 def test_very_wide_lines_parse(spark):
     row = tr.labelled_rows(lines_frame(spark, ["1" + "\t0.5" * 20_000])).first()
     assert row["label"] == 1 and len(row["features"]) == 20_000
+
+
+def test_tuning_minimizes_the_stated_loss_and_saves_the_model(spark, workdir):
+    from pyspark.ml.classification import LogisticRegressionModel
+
+    draw = random.Random(8)
+    lines = []
+    for _ in range(300):
+        x = [round(draw.gauss(0, s), 3) for s in (1, 5)]
+        lines.append("\t".join(map(str, [int(x[0] - 0.1 * x[1] + draw.gauss(0, 1) > 0), *x])))
+    lines_frame(spark, [*lines, lines[0], "no numbers"]).write.parquet(os.path.join(workdir, "labelled_lines.parquet"))
+    store = os.path.join(workdir, "store")
+    found = {r["strength"]: r for r in training.logreg_tuning(spark, workdir, store).collect()}
+
+    used = [lines_no for lines_no in training.training_rows(spark, workdir).select("line_no").toPandas()["line_no"]]
+    rows = [([*lines, lines[0]][n - 1]) for n in used]
+    values = np.array([[float(v) for v in r.split("\t")] for r in rows])
+    signs, x = values[:, 0] * 2 - 1, values[:, 1:]
+    folds = np.array([int(hashlib.md5(r.encode()).hexdigest()[:8], 16) % 5 for r in rows])
+
+    def fit(chosen, strength):
+        w = np.zeros(2)
+        for _ in range(50):  # Newton's method
+            p = 1 / (1 + np.exp(signs[chosen] * (x[chosen] @ w)))
+            gradient = -(signs[chosen] * p) @ x[chosen] / chosen.sum() + strength * w
+            curve = (x[chosen].T * (p * (1 - p))) @ x[chosen] / chosen.sum() + strength * np.eye(2)
+            w = w - np.linalg.solve(curve, gradient)
+        return w
+
+    for strength, row in found.items():
+        w = np.array([fit(folds != k, strength) for k in range(5)])
+        loss = np.log1p(np.exp(-signs * (x * w[folds]).sum(axis=1))).mean()
+        assert abs(row["log_loss"] - loss) < 1e-6
+    best = min(found.values(), key=lambda r: r["log_loss"])
+    assert [r["strength"] for r in found.values() if r["chosen"]] == [best["strength"]]
+    saved = LogisticRegressionModel.load(os.path.join(store, "model")).coefficients.toArray()
+    assert np.allclose(saved, fit(folds >= 0, best["strength"]), atol=1e-5)
