@@ -152,7 +152,7 @@ def cross_validated_losses(train: DataFrame, strengths: list[float], folds: int
 
         def weights(case: tuple[float, int]) -> list[float]:
             strength, left_out = case
-            return _logistic(strength).fit(data.where(F.col("fold") != left_out)).coefficients.toArray().tolist()
+            return _logistic(strength, tol=1e-10).fit(data.where(F.col("fold") != left_out)).coefficients.toArray().tolist()
 
         cases = [(s, k) for s in strengths for k in range(folds)]
         with ThreadPool(FITS_AT_ONCE) as pool:
