@@ -3,23 +3,29 @@
 A passage of m characters with at most k edits still shares m - q + 1 - kq of its q-grams
 with the benchmark text, all near one diagonal.  Counting shared q-grams in overlapping
 diagonal bands leaves few places, and a banded alignment settles those.
+
+Benchmark texts are searched whole, and long ones as overlapping passages too, so that a
+document which copies only part of one is found.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from logtally.llm.common import row_blocks, text_or_empty
+from logtally.llm.common import row_blocks, stored, text_or_empty
 
 Q = 8  # less for short texts whose edits leave no shared run of 8 characters
 MOST_EDITS = 0.1  # per character of the benchmark text
-BLOCK_CHARS = 1 << 20
+PASSAGE = 80  # characters; any copied stretch half as long again holds a whole passage
+BLOCK_CHARS = 1 << 19
 WINDOW = 1 << 18
 FILTER_BITS = 22
 NO_CHAR = np.uint64(1 << 32)
@@ -50,27 +56,40 @@ def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) + np.repeat(starts - before, counts)
 
 
-def aligned_edits(item: np.ndarray, text: np.ndarray, first: int, width: int) -> tuple[int, int]:
+def aligned_edits(item: np.ndarray, text: np.ndarray, first: int, width: int) -> tuple[int, int, int]:
     """Fewest edits that turn ``item`` into a stretch of ``text`` starting anywhere in
-    [first, first + width) and staying in that band of diagonals; and where it ends."""
-    steps = np.arange(width)
+    [first, first + width) and staying in that band of diagonals; and that stretch."""
+    # One number holds the edits so far and, below them, the diagonal where the stretch began.
+    diagonals = np.arange(width)
+    steps = diagonals * width
+    too_many = (len(item) + 1) * width
     places = np.arange(first, first + width + len(item))
     outside = (places < 0) | (places >= len(text))
     near = np.where(outside, NO_CHAR, text[np.clip(places, 0, len(text) - 1)])
-    cost = np.where((places[:width] >= 0) & (places[:width] <= len(text)), 0, len(item) + 1)
+    cost = np.where((places[:width] >= 0) & (places[:width] <= len(text)), 0, too_many) + diagonals
     for i, char in enumerate(item):
         part = near[i : i + width]
-        moved = cost + (part != char) + (len(item) + 1) * (part == NO_CHAR)
-        np.minimum(moved[:-1], cost[1:] + 1, out=moved[:-1])
+        moved = cost + width * (part != char) + too_many * (part == NO_CHAR)
+        np.minimum(moved[:-1], cost[1:] + width, out=moved[:-1])
         cost = np.minimum.accumulate(moved - steps) + steps
     best = int(cost.argmin())
-    return int(cost[best]), first + best + len(item)
+    edits, began = divmod(int(cost[best]), width)
+    return edits, first + began, first + best + len(item)
 
 
 def _budget(size: int, most_edits: float) -> int:
     return min(int(size * most_edits), size - 1)
 
 
+def passages(item: object, text: str) -> Iterator[tuple[tuple[object, int, int, bool], str]]:
+    """The whole text and, where it is long enough, its passages; each under the item, its
+    place in the text and whether it is the whole."""
+    yield (item, 0, len(text), True), text
+    if len(text) >= PASSAGE * 3 // 2:
+        for at in sorted({*range(0, len(text) - PASSAGE, PASSAGE // 2), len(text) - PASSAGE}):
+            yield (item, at, at + PASSAGE, False), text[at : at + PASSAGE]
+
+
 def benchmarks(items: list[tuple[object, str]], most_edits: float = MOST_EDITS) -> list[Benchmark]:
     """The texts by the longest q-gram, of ``Q`` characters at most, that their edits leave whole."""
     groups: dict[int, list[tuple[object, str]]] = {}
@@ -108,13 +127,13 @@ class Benchmark:
         reach = 2 * self.longest
         for at in range(0, max(1, len(codes) - self.q + 1), WINDOW):
             window = codes[at : at + WINDOW + reach]
-            for item, edits, end in self._search(window):
-                start = at + max(0, end - len(self.codes[item]))
-                found[item] = min(found.get(item, (edits, start, at + end)), (edits, start, at + end))
+            for item, edits, start, end in self._search(window):
+                place = (edits, at + start, at + end)
+                found[item] = min(found.get(item, place), place)
         for item, (edits, start, end) in found.items():
             yield self.ids[item], edits, start, end
 
-    def _search(self, codes: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    def _search(self, codes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         grams = _grams(codes, self.q)
         hits = np.flatnonzero(self.seen[grams >> np.uint64(64 - FILTER_BITS)])
         at = np.minimum(np.searchsorted(self.grams, grams[hits]), len(self.grams) - 1)
@@ -141,13 +160,13 @@ class Benchmark:
             for i, b in keys[:2, fresh[shared >= self.least[keys[0, fresh]]]].T.tolist():
                 exact = codes.tobytes().find(self.codes[i].tobytes())
                 if exact >= 0 and exact % 8 == 0:
-                    yield i, 0, exact // 8 + len(self.codes[i])
+                    yield i, 0, exact // 8, exact // 8 + len(self.codes[i])
                     continue
                 edits = int(self.edits[i])
                 wide = 2 * (edits + 1)
-                fewest, end = aligned_edits(self.codes[i], codes, b * wide - shift * (edits + 1) - edits, wide + 2 * edits)
+                fewest, start, end = aligned_edits(self.codes[i], codes, b * wide - shift * (edits + 1) - edits, wide + 2 * edits)
                 if fewest <= edits:
-                    yield i, fewest, end
+                    yield i, fewest, start, end
 
 
 def _blocks(rows: Iterable, most_chars: int) -> Iterator[list[tuple[object, str]]]:
@@ -163,6 +182,16 @@ def _blocks(rows: Iterable, most_chars: int) -> Iterator[list[tuple[object, str]
         yield block
 
 
+def leaks(known: list[Benchmark], text: str) -> Iterator[tuple[object, int, int, int, int, int]]:
+    """(item, place in it, edits, place in ``text``) of the benchmark texts found in ``text``,
+    or of their passages where the whole is not there."""
+    found = [place for part in known for place in part.search(text)]
+    whole = {key[0] for key, *_ in found if key[3]}
+    for (item, first, last, is_whole), edits, start, end in found:
+        if is_whole or item not in whole:
+            yield item, first, last, edits, start, end
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -172,37 +201,42 @@ def find_leaks(
     item_text_col: str = "text",
     most_edits: float = MOST_EDITS,
 ) -> DataFrame:
-    """Every pair of a document and a benchmark text that it contains with at most
-    ``most_edits`` edits per character: both ids, ``edits``, ``start`` and ``end``.
+    """Every benchmark text that a document contains with at most ``most_edits`` edits per
+    character, or else every passage of it: both ids, the place in the benchmark text
+    (``item_start``, ``item_end``), ``edits``, and the place in the document (``start``, ``end``).
 
     Case does not matter and all white space is alike.  The benchmark is a query set: it is
-    read in blocks of about a million characters, each of which meets all documents.
-    Benchmark texts that are null or shorter than 8 characters match nothing; repeated ones
-    give repeated pairs.  Null and empty documents contain nothing.  Other columns are
-    ignored, whatever their names.
+    read in blocks of half a million characters, each of which meets all documents.  The
+    driver holds one block at a time; where there are more, the findings of each are written
+    before the next is read.  Benchmark texts that are null or shorter than 8 characters match
+    nothing; repeated ones give repeated rows.  Null and empty documents contain nothing.
+    Other columns are ignored, whatever their names.
     """
     given = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
     items = benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text")).where(F.length("text") >= Q)
     kinds = given.schema["id"].dataType, items.schema["id"].dataType
-    schema = f"id {kinds[0].simpleString()}, item {kinds[1].simpleString()}, edits int, start int, end int"
+    places = ["item_start", "item_end", "edits", "start", "end"]
+    item_type = to_arrow_type(kinds[1])
+    schema = f"id {kinds[0].simpleString()}, item {kinds[1].simpleString()}, " + ", ".join(f"{c} int" for c in places)
 
     def against(block: list[tuple[object, str]]) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known = benchmarks(block, most_edits)
+            known = benchmarks([part for item in block for part in passages(*item)], most_edits)
             for batch in row_blocks(batches, "text"):
-                rows = [
-                    (i, *leak)
-                    for i, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist(), strict=True)
-                    for part in known
-                    for leak in part.search(text)
-                ]
+                ids, texts = batch.column("id").to_pylist(), batch.column("text").to_pylist()
+                rows = [(i, *leak) for i, text in zip(ids, texts, strict=True) for leak in leaks(known, text)]
                 if rows:
-                    names = ["id", "item", "edits", "start", "end"]
-                    types = [batch.schema.field("id").type, None, pa.int32(), pa.int32(), pa.int32()]
-                    yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
+                    types = [batch.schema.field("id").type, item_type, *[pa.int32()] * len(places)]
+                    columns = [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)]
+                    yield pa.record_batch(columns, names=["id", "item", *places])
 
         return given.mapInArrow(run, schema)
 
-    parts = [against(block) for block in _blocks(items.toLocalIterator(), BLOCK_CHARS)]
-    found = reduce(DataFrame.union, parts) if parts else docs.sparkSession.createDataFrame([], schema)
+    blocks = _blocks(items.toLocalIterator(), BLOCK_CHARS)
+    block, following = next(blocks, None), next(blocks, None)
+    if following is None:
+        found = against(block) if block else docs.sparkSession.createDataFrame([], schema)
+    else:
+        parts = [stored(against(b), "leaks") for b in chain([block, following], blocks)]
+        found = reduce(DataFrame.union, parts)
     return found.withColumnsRenamed({"id": id_col, "item": item_col})

@@ -55,7 +55,7 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pairs of documents and the benchmark texts that they contain."""
+    """Documents and the benchmark texts, or passages of them, that they contain."""
     return decontaminate.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
 
 

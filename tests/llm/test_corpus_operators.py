@@ -140,12 +140,52 @@ def test_leaks_with_edits(spark):
     items = spark.createDataFrame([(1, item), (2, prose(11, 40)), (3, None), (4, ""), (5, "a b c")], "item_id bigint, text string")
     texts = [prose(12, 200) + " " + item + " " + prose(13, 50), edited, item[:100], prose(14, 500), None, "", "a b c"]
     found = {(r.doc_id, r.item_id): r for r in decontaminate.find_leaks(table(spark, texts), items).collect()}
-    assert set(found) == {(0, 1), (1, 1)}
+    assert set(found) == {(0, 1), (1, 1), (2, 1)}
+    assert item[found[2, 1].item_start : found[2, 1].item_end] == texts[2][found[2, 1].start : found[2, 1].end]
     exact = found[(0, 1)]
     assert exact.edits == 0 and texts[0][exact.start : exact.end] == item
     assert decontaminate.find_leaks(table(spark, texts), items.limit(0)).count() == 0
 
 
+def edit_distance(a, b, anywhere=False):
+    """Edits between two texts, or between the first and the nearest stretch of the second."""
+    row = [0] * (len(b) + 1) if anywhere else list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(last[j - 1] + (x != y), last[j] + 1, row[j - 1] + 1))
+    return min(row) if anywhere else row[-1]
+
+
+def test_leaks_match_plain_alignment(spark, monkeypatch):
+    draw = random.Random(17)
+    items = [prose(60 + i, 40)[:size] for i, size in enumerate((40, 100, 150, 300))]
+    texts = []
+    for _ in range(60):  # half, most or all of an item, with some characters lost, added or changed
+        item = draw.choice(items)
+        copied = list(item[: draw.choice([len(item) // 2, len(item) * 2 // 3, len(item)])])
+        for _ in range(draw.choice([0, 3, len(copied) // 12, len(copied) // 6])):
+            at = draw.randrange(len(copied))
+            copied[at : at + draw.randint(0, 1)] = draw.choice(["", "#"])
+        texts.append(prose(draw.randint(100, 200), 10) + " " + "".join(copied) + " " + prose(draw.randint(100, 200), 10))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    monkeypatch.setattr(decontaminate, "BLOCK_CHARS", 200)  # several blocks
+    rows = decontaminate.find_leaks(table(spark, texts), benchmark).collect()
+    found = {(r.doc_id, r.item_id, r.item_start, r.item_end): r for r in rows}
+    assert len(found) == len(rows)
+    expected = {}
+    for i, text in enumerate(texts):
+        for item, whole in enumerate(items):
+            edits = {key[1:]: edit_distance(part, text, anywhere=True) for key, part in decontaminate.passages(item, whole)}
+            near = {k: n for k, n in edits.items() if n <= (k[1] - k[0]) // 10}
+            kept = [k for k in near if k[2]] or list(near)
+            expected |= {(i, item, *k[:2]): near[k] for k in kept}
+    assert {k: r.edits for k, r in found.items()} == expected
+    for (i, item, first, last), r in found.items():
+        assert edit_distance(items[item][first:last], texts[i][r.start : r.end]) == r.edits
+    assert len({k[0] for k in found}) > 30 and any(k[3] - k[2] == decontaminate.PASSAGE for k in found)
+
+
 @pytest.mark.parametrize("size, most_edits", [(10, 0.1), (15, 0.1), (20, 0.1), (23, 0.1), (31, 0.1), (81, 0.1), (60, 0.25)])
 def test_short_texts_keep_their_edits(size, most_edits):
     item = prose(16, 40)[:size]
