@@ -49,7 +49,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark text."""
+    """Drop documents that contain a benchmark text or a passage of a long one."""
     _small_batches(spark)
     return _without(docs, decontaminate.find_leaks(docs, read_table(spark, tables_dir, "benchmark")))
 
