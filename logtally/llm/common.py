@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from logtally.sources.tables import shared_work_dir
 
 FILTER_BITS = 1 << 25
+FREQUENT = 1000  # keys with more than this part of all rows are frequent
 
 
 def text_or_empty(name: str) -> Column:
@@ -43,6 +44,19 @@ def row_blocks(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = 1
             yield batch.slice(start)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, keys: str | list[str], size: str, total: int) -> DataFrame:
+    """Join ``rows``, ``total`` in number, with ``groups``, which holds each key at most once
+    and in ``size`` how many of the rows have it.
+
+    Keys with more than a thousandth of all rows are fewer than a thousand, so they are
+    broadcast and their rows stay where they are; only the other rows are shuffled.
+    """
+    frequent = F.col(size) * FREQUENT > total
+    few = F.broadcast(groups.where(frequent))
+    others = rows.join(few, keys, "left_anti").join(groups.where(~frequent), keys)
+    return rows.join(few, keys).unionByName(others)
+
+
 def _maybe_among(ids: DataFrame, id_col: str = "id") -> Column:
     """A test of the column ``id_col`` against a Bloom filter of 4 MB over ``ids``: true for each of
     them, and for few other ids, or for more of them the more ids there are."""

@@ -5,21 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.llm.common import stored
+from logtally.llm.common import join_groups, stored
 
 
-def _hang_on_least(edges: DataFrame, larger_only: bool) -> DataFrame:
+def _hang_on_least(edges: DataFrame, larger_only: bool, total: int) -> DataFrame:
     """Link neighbours to the least node around each node: all larger neighbours
     (``edges`` in both directions), or the smaller ones and the node itself."""
-    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    hanging = F.col("v") > F.col("u") if larger_only else F.lit(True)
+    least = edges.groupBy("u").agg(F.min("v").alias("m"), F.count_if(hanging).alias("n"))
     if larger_only:
         least = least.withColumn("m", F.least("m", "u"))
-        hung = edges.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    else:
-        hung = edges.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).union(least.select("u", F.col("m").alias("v")))
+    hung = join_groups(edges.where(hanging), least, "u", "n", total).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    if not larger_only:
+        hung = hung.union(least.select("u", F.col("m").alias("v")))
     return hung.where("u != v").distinct()
 
 
+def _state(edges: DataFrame) -> tuple[int, object]:
+    """The number of edges and a sum that tells whether they changed."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The component of every node in ``edges`` (columns ``u`` and ``v``): ``id`` and
     ``component``, the least id in it.
@@ -29,13 +35,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node with very many neighbours fits everywhere.  Loops and repeated edges are ignored.
     """
     edges = stored(edges.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "edges")
-    while True:
+    state, last = _state(edges), None
+    while state != last:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        hung = stored(_hang_on_least(_hang_on_least(both, True), False), "edges")
-        before, after = (e.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first() for e in (edges, hung))
-        edges = hung
-        if before == after:
-            break
+        edges = stored(_hang_on_least(_hang_on_least(both, True, state[0]), False, state[0]), "edges")
+        state, last = _state(edges), state
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).union(
         edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
     )

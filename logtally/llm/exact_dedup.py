@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.llm.common import row_blocks, rows_with_ids, stored, text_or_empty
+from logtally.llm.common import join_groups, row_blocks, rows_with_ids, stored, text_or_empty
 
 MODULUS = (1 << 61) - 1
 CHUNK = 1 << 13
@@ -112,10 +112,11 @@ def exact_duplicates(
         groups = marks.groupBy("hash", "n_bytes").agg(
             F.count("*").alias("group_size"), F.min(F.struct(-F.col("n_chars"), F.col("id"))).getField("id").alias("keep_id")
         )
-        shared = marks.join(groups.where("group_size > 1"), ["hash", "n_bytes"]).select("id", "hash", "n_bytes").distinct()
-        shared = stored(shared, "shared-fingerprints")
+        groups, total = stored(groups, "groups"), marks.count()
+        shared = join_groups(marks, groups.where("group_size > 1"), ["hash", "n_bytes"], "group_size", total)
+        shared = stored(shared.select("id", "hash", "n_bytes").distinct(), "shared-fingerprints")
         if not _differing_chunk(docs, shared, id_col, text_col):
-            return marks.join(groups, ["hash", "n_bytes"]).select(
+            return join_groups(marks, groups, ["hash", "n_bytes"], "group_size", total).select(
                 F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), *carry
             )
     raise RuntimeError("different texts share a fingerprint in every base given")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.llm.common import row_blocks, rows_with_ids, stored, text_or_empty
+from logtally.llm.common import join_groups, row_blocks, rows_with_ids, stored, text_or_empty
 from logtally.llm.components import connected_components
 from logtally.llm.words import mixed, word_hashes
 
@@ -219,15 +219,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     given = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
     frequencies = word_frequencies(given)
     marks = stored(signatures(given, frequencies), "signatures")
-    same = marks.where("a is not null").groupBy("a", "b").agg(F.min("id").alias("first"), F.first("bands").alias("bands"))
+    same = marks.where("a is not null").groupBy("a", "b").agg(
+        F.min("id").alias("first"), F.first("bands").alias("bands"), F.count("*").alias("copies")
+    )
     same = stored(same, "classes")
 
     rows = same.select(F.col("first").alias("id"), F.explode("bands").alias("key"))
     shared = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    buckets = stored(rows.join(shared, "key"), "buckets")
+    buckets = stored(join_groups(rows, shared, "key", "n", same.count() * BANDS), "buckets")
+    total = buckets.count()
     central = buckets.groupBy("id").agg(F.sum("n").alias("weight"))
-    leaders = buckets.join(central, "id").groupBy("key").agg(F.min(F.struct(-F.col("weight"), F.col("id"))).getField("id").alias("v"))
-    first = stored(buckets.join(leaders, "key").where("id != v").select(F.col("id").alias("u"), "v").distinct(), "pairs")
+    leaders = buckets.join(central, "id").groupBy("key").agg(
+        F.min(F.struct(-F.col("weight"), F.col("id"))).getField("id").alias("v"), F.count("*").alias("rows")
+    )
+    first = stored(join_groups(buckets, leaders, "key", "rows", total).where("id != v").select(F.col("id").alias("u"), "v").distinct(), "pairs")
     texts = stored(rows_with_ids(given, buckets.select("id").distinct()), "texts")
     links = stored(similar_pairs(first, texts, frequencies, least), "links")
 
@@ -236,8 +241,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         buckets.join(classes, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component")), "buckets"
     )
     sizes = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("key").agg(F.min(F.struct(-F.col("n"), F.col("component"))).getField("component").alias("main"), F.count("*").alias("parts"))
-    split = stored(placed.join(main.where("parts > 1"), "key"), "split")
+    main = sizes.groupBy("key").agg(
+        F.min(F.struct(-F.col("n"), F.col("component"))).getField("component").alias("main"), F.count("*").alias("parts"), F.sum("n").alias("rows")
+    )
+    split = stored(join_groups(placed, main.where("parts > 1"), "key", "rows", total), "split")
     bounds = shared_weights(texts.join(split.select("id").distinct(), "id"), frequencies)
     split = split.join(bounds.where(F.col("common") >= (least - ROUNDING) * F.col("whole")), "id")
     split = split.join(same.select(F.col("first").alias("id"), "bands"), "id")
@@ -256,9 +263,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     more = similar_pairs(stored(rest, "pairs"), texts, frequencies, least)
     classes = connected_components(links.union(more))
 
-    named = same.join(classes.withColumnRenamed("id", "first"), "first", "left").select("a", "b", F.coalesce("component", "first").alias("class_id"))
-    placed = marks.select("id", "a", "b").join(named, ["a", "b"], "left").select("id", F.coalesce("class_id", "id").alias("class_id"))
+    named = same.join(classes.withColumnRenamed("id", "first"), "first", "left").select(
+        "a", "b", "copies", F.coalesce("component", "first").alias("class_id")
+    )
+    marks, total = marks.select("id", "a", "b"), marks.count()
+    placed = join_groups(marks, named, ["a", "b"], "copies", total).select("id", "class_id")
+    placed = stored(placed.union(marks.where("a is null").select("id", "id")), "classes")
     counts = placed.groupBy("class_id").agg(F.count("*").alias("class_size"))
-    return placed.join(counts, "class_id").select(
+    return join_groups(placed, counts, "class_id", "class_size", total).select(
         F.col("id").alias(id_col), "class_id", "class_size", (F.col("id") == F.col("class_id")).alias("kept")
     )

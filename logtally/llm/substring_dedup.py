@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.llm.common import row_blocks, stored, text_or_empty
+from logtally.llm.common import join_groups, row_blocks, stored, text_or_empty
 from logtally.llm.words import BASE, INVERSE, mixed
 
 LENGTH = 400
@@ -144,7 +144,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     for size in (*PIECES, None):
         blocks = stored(blocks, "blocks")
         shared = blocks.groupBy("core").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("mixed")).where("n > 1")
-        blocks = blocks.join(shared.drop("n"), "core")
+        blocks = join_groups(blocks, shared, "core", "n", blocks.count()).drop("n")
         if size:
             blocks = stored(blocks, "blocks")
             classes = blocks.groupBy("core", "whole", "mixed").agg(
@@ -153,7 +153,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             # a block that repeats as a whole still shows which strings of others repeat
             edges = classes.where("mixed").select("one.key", F.struct("one.first", "one.last", "one.anchor", (F.col("one.alone") & (F.col("n") == 1)).alias("alone")).alias("part"))
             parts = edges.groupBy("key").agg(F.collect_list("part").alias("parts"))
-            blocks, whole = _pieces(given.join(parts, "key"), size, length), blocks.join(classes.where("n > 1").select("core", "whole"), ["core", "whole"])
+            whole = join_groups(blocks, classes.where("n > 1").select("core", "whole", "n"), ["core", "whole"], "n", blocks.count())
+            blocks = _pieces(given.join(parts, "key"), size, length)
         else:
             whole = blocks
         repeated.append(whole.where("alone").select("key", "first", "last"))

@@ -23,7 +23,7 @@ from logtally.llm import (
     toxicity,
     url_filter,
 )
-from logtally.llm.common import rows_with_ids, rows_without_ids
+from logtally.llm.common import join_groups, rows_with_ids, rows_without_ids
 from logtally.llm.queries import HOST_RULES, rank_file
 from logtally.llm.spans import with_matches
 
@@ -110,6 +110,15 @@ def test_rows_with_ids(spark):
         assert left.columns == rows.columns
 
 
+def test_rows_of_frequent_keys_join_like_others(spark):
+    keys = [0] * 2000 + [None] * 3 + [i for i in range(1, 1500) for _ in range(1 + i % 2)]
+    rows = spark.createDataFrame(list(enumerate(keys)), "id long, key long")
+    groups = rows.where("key is not null").groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("first"))
+    joined = join_groups(rows, groups.where("n > 1"), "key", "n", len(keys)).collect()
+    assert sorted((r.id, r.key) for r in joined) == [(i, k) for i, k in enumerate(keys) if k is not None and (k == 0 or k % 2)]
+    assert all(r.first == keys.index(r.key) for r in joined)
+
+
 def test_samples_are_picked_before_texts_are_shuffled(spark, capsys):
     docs = table(spark, [prose(i, 9) for i in range(40)])
     labels = spark.createDataFrame([(i, i % 2) for i in range(40)] + [(1, None), (1, 0)], "doc_id bigint, toxic int")
