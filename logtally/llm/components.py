@@ -5,19 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.llm.common import join_groups, stored
+from logtally.llm.common import stored
 
 
-def _hang_on_least(edges: DataFrame, larger_only: bool, total: int) -> DataFrame:
+def _hang_on_least(edges: DataFrame, larger_only: bool) -> DataFrame:
     """Link neighbours to the least node around each node: all larger neighbours
     (``edges`` in both directions), or the smaller ones and the node itself."""
-    hanging = F.col("v") > F.col("u") if larger_only else F.lit(True)
-    least = edges.groupBy("u").agg(F.min("v").alias("m"), F.count_if(hanging).alias("n"))
+    least = edges.groupBy("u").agg(F.min("v").alias("m"))
     if larger_only:
         least = least.withColumn("m", F.least("m", "u"))
-    hung = join_groups(edges.where(hanging), least, "u", "n", total).select(F.col("v").alias("u"), F.col("m").alias("v"))
-    if not larger_only:
-        hung = hung.union(least.select("u", F.col("m").alias("v")))
+        hung = edges.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    else:
+        hung = edges.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).union(least.select("u", F.col("m").alias("v")))
     return hung.where("u != v").distinct()
 
 
@@ -38,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     state, last = _state(edges), None
     while state != last:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        edges = stored(_hang_on_least(_hang_on_least(both, True, state[0]), False, state[0]), "edges")
+        edges = stored(_hang_on_least(_hang_on_least(both, True), False), "edges")
         state, last = _state(edges), state
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).union(
         edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
