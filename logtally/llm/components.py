@@ -20,11 +20,6 @@ def _hang_on_least(edges: DataFrame, larger_only: bool) -> DataFrame:
     return hung.where("u != v").distinct()
 
 
-def _state(edges: DataFrame) -> tuple[int, object]:
-    """The number of edges and a sum that tells whether they changed."""
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """The component of every node in ``edges`` (columns ``u`` and ``v``): ``id`` and
     ``component``, the least id in it.
@@ -34,11 +29,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node with very many neighbours fits everywhere.  Loops and repeated edges are ignored.
     """
     edges = stored(edges.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "edges")
-    state, last = _state(edges), None
-    while state != last:
+    while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        edges = stored(_hang_on_least(_hang_on_least(both, True), False), "edges")
-        state, last = _state(edges), state
+        hung = stored(_hang_on_least(_hang_on_least(both, True), False), "edges")
+        before, after = (e.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first() for e in (edges, hung))
+        edges = hung
+        if before == after:
+            break
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).union(
         edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
     )
